@@ -3,11 +3,16 @@
 The catalogue has hot keys by nature: a tenth of all recommendation edges
 point at one talk, a third of tag searches ask for one tag, a fifth of
 watch-next lookups ask for one talk. A plain shuffle join sends every row of a
-hot key to one task. :func:`lookup_join` splits the hot keys off first and
-joins them against a broadcast copy of their (few) lookup rows, so the big side
-never shuffles for them; the long tail of cold keys takes an ordinary shuffle
-join. The broadcast is bounded by construction: at most ``max_hot_keys`` keys,
-and the lookup side holds at most one row per key.
+hot key to one task.
+
+:func:`lookup_join` salts only the hot keys. It first finds them (a partial
+aggregation and a bounded top-k over the big side), spreads the big side's
+rows of each hot key over ``salts`` sub-keys, and copies the lookup row of
+each hot key once per sub-key. Cold keys keep a single sub-key, so the lookup
+side grows by at most ``max_hot_keys * (salts - 1)`` rows. Rows with a null
+key, which can never match, are spread the same way instead of piling up in
+the task that owns the null hash. The result is one ordinary shuffle join on
+``keys + [salt]``.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 256
 DEFAULT_HOT_ROWS = 100_000
+DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
@@ -26,8 +32,8 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT
     """Keys of ``df`` holding at least ``min_rows`` rows, at most the ``max_hot_keys`` largest.
 
     Counting is a partial aggregation (one small record per key and map task
-    crosses the shuffle); the top-k runs as a per-partition top-k followed by a
-    merge of at most ``max_hot_keys`` rows per partition.
+    crosses the shuffle); the top-k keeps at most ``max_hot_keys`` rows per
+    partition, so the result is bounded whatever the data.
     """
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
@@ -38,29 +44,23 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Equi-join ``facts`` to ``lookup`` (at most one row per key) without hot-key pile-ups.
+                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = DEFAULT_HOT_ROWS,
+                salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join ``facts`` to ``lookup`` (at most one row per key) with hot keys salted.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Rows with a
-    null key never match and skip the join entirely, so that they cannot pile
-    up in the task that owns the null hash either.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys
+    never match, as in any equi-join.
     """
     if how not in {"left", "inner", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
+    hot = F.broadcast(hot_keys(facts, keys, max_hot_keys, min_rows).withColumn("_hot", F.lit(True)))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    keyed = facts.where(~any_null)
-    unkeyed = facts.where(any_null)
-
-    hot = F.broadcast(hot_keys(keyed, keys, max_hot_keys, min_rows))
-    hot_facts = keyed.join(hot, keys, "left_semi")
-    cold_facts = keyed.join(hot, keys, "left_anti")
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-
-    parts = [hot_facts.join(hot_lookup, keys, how), cold_facts.join(lookup, keys, how)]
-    if how in {"left", "left_anti"}:
-        if how == "left":
-            extra = [F.lit(None).cast(lookup.schema[c].dataType).alias(c)
-                     for c in lookup.columns if c not in keys]
-            unkeyed = unkeyed.select("*", *extra)
-        parts.append(unkeyed.select(*parts[0].columns))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
+    f = (facts.join(hot, keys, "left")
+         .withColumn("_salt", F.when(F.col("_hot") | any_null, spread).otherwise(F.lit(0)).cast("int"))
+         .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    lk = (lookup.join(hot, keys, "left")
+          .withColumn("_salt", F.explode(copies))
+          .drop("_hot"))
+    return f.join(lk, [*keys, "_salt"], how).drop("_salt")
