@@ -45,15 +45,17 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = DEFAULT_HOT_ROWS,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
+                salts: int = DEFAULT_SALTS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``facts`` to ``lookup`` (at most one row per key) with hot keys salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys
-    never match, as in any equi-join.
+    never match, as in any equi-join. ``hot`` may pass keys found earlier
+    (from :func:`hot_keys`), which iterative jobs reuse across rounds.
     """
     if how not in {"left", "inner", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(facts, keys, max_hot_keys, min_rows).withColumn("_hot", F.lit(True)))
+    found = hot if hot is not None else hot_keys(facts, keys, max_hot_keys, min_rows)
+    hot = F.broadcast(found.select(*keys).withColumn("_hot", F.lit(True)))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
     f = (facts.join(hot, keys, "left")
