@@ -13,17 +13,21 @@ from lectern.operators import requests as rq_ops
 from lectern.operators.joins import lookup_join
 
 
-def check_logins(requests: DataFrame, accounts: DataFrame, **join_opts) -> DataFrame:
+def check_logins(requests: DataFrame, accounts: DataFrame, dedupe: bool = True, **join_opts) -> DataFrame:
     """``request_id, received_at, status, error, email`` for every distinct login request.
 
     200: an account has exactly this e-mail and password; 404 ``no_match``
     otherwise (an unknown user and a wrong password look the same); 500 for a
     malformed body or a missing or invalid field.
     """
-    v = rq_ops.validate(requests, "login")
+    v = rq_ops.validate(requests, "login", dedupe)
     ok = v.where(F.col("status") == 200).select("request_id", "received_at", "email", "password")
     creds = accounts.select(F.col("_id").alias("email"), "password", F.lit(True).alias("_match"))
-    matched = lookup_join(ok, creds, ["email", "password"], "left", **join_opts)
+    if ok.isStreaming:
+        # Within a stream each micro-batch is joined to the static account table.
+        matched = ok.join(creds, ["email", "password"], "left")
+    else:
+        matched = lookup_join(ok, creds, ["email", "password"], "left", **join_opts)
     graded = matched.select(
         "request_id", "received_at",
         F.when(F.col("_match"), F.lit(200)).otherwise(F.lit(404)).alias("status"),

@@ -29,7 +29,7 @@ def _error_for(endpoint: str, v: Column) -> Column:
     return rq.first_error(checks)
 
 
-def validate(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
+def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = True) -> DataFrame:
     """Add ``status`` and ``error`` to distinct requests (of one ``endpoint``, or of all).
 
     The body is parsed once per row into a VARIANT column that every check
@@ -37,7 +37,7 @@ def validate(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
     added as a column named after the field; for tag searches the defaulted
     ``page`` and ``doc_per_page`` too.
     """
-    df = distinct_requests(requests)
+    df = distinct_requests(requests) if dedupe else requests
     if endpoint is not None:
         df = df.where(F.col("endpoint") == endpoint)
     df = df.withColumn("_v", rq.body_variant(F.col("body")))
@@ -60,7 +60,7 @@ def validate(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
     return df.drop("_v")
 
 
-def valid_tag_searches(requests: DataFrame) -> DataFrame:
+def valid_tag_searches(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Tag searches that pass validation: ``request_id, received_at, tag, page, size``."""
-    v = validate(requests, "get_talks_by_tag").where(F.col("status") == 200)
+    v = validate(requests, "get_talks_by_tag", dedupe).where(F.col("status") == 200)
     return v.select("request_id", "received_at", "tag", "page", F.col("doc_per_page").alias("size"))

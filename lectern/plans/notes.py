@@ -39,9 +39,9 @@ class NoteStore:
         extra = self._batches(exclude_batch)
         return self.base if extra is None else self.base.unionByName(extra)
 
-    def apply(self, requests: DataFrame, batch: str) -> DataFrame:
+    def apply(self, requests: DataFrame, batch: str, dedupe: bool = True) -> DataFrame:
         """Apply one batch of requests; write its accepted notes; return its outcomes."""
-        outcomes = nt.note_outcomes(requests, self.notes(exclude_batch=batch)).cache()
+        outcomes = nt.note_outcomes(requests, self.notes(exclude_batch=batch), dedupe).cache()
         (nt.accepted_notes(outcomes).write.mode("overwrite")
          .parquet(f"{self.root}/batches/batch={batch}"))
         return outcomes
