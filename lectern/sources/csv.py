@@ -17,12 +17,15 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None, columns: l
     """Read a headered CSV export; with ``name`` (a source name) select its columns by header."""
     df = (spark.read.option("header", "true").option("quote", '"').option("escape", escape)
           .option("multiLine", str(multi_line).lower()).option("inferSchema", "false")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("mode", "PERMISSIVE").csv(path))
     return select_text_columns(df, name, columns) if (name or columns) else df
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV export with doubled-quote escaping and empty strings quoted,
-    so that an empty value and a null stay distinguishable."""
+    so that an empty value and a null stay distinguishable. Surrounding spaces are kept
+    (Spark's CSV writer trims them unless told otherwise)."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", '""').option("nullValue", "").csv(path))
