@@ -5,7 +5,9 @@ a whole group to one task, which fails when one group holds a large share of
 the data (the most common tag). :func:`number_rows` instead range-partitions
 on the full ordering, so a hot group spreads over many tasks, numbers rows
 locally, and adds per-block offsets computed from a table with one row per
-(partition, group) block.
+(partition, group) block. The block table is small (at most partitions plus
+groups rows); adaptive execution broadcasts it when its measured size allows
+and falls back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -33,10 +35,13 @@ def number_rows(df: DataFrame, order: list[str | Column], group: list[str] | Non
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     ordering = [F.col(g).asc_nulls_first() for g in group] + [_as_col(o) for o in order]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # this exchange, so partition ids are stable across both uses below.
+    # The range-partitioned, sorted rows are checkpointed to the shared folder:
+    # both uses below must see the same rows in the same partitions and order,
+    # which a recomputation (with freshly sampled range bounds) would not
+    # promise, and a lost executor then re-reads rather than re-samples.
     ranged = (df.repartitionByRange(n, *ordering)
               .sortWithinPartitions(*ordering)
+              .checkpoint()
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     blocks = ranged.groupBy("_pid", *group).agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
+from lectern.operators.ordering import number_rows
 
 
 def tag_sets(postings: DataFrame) -> DataFrame:
@@ -29,13 +30,20 @@ def smallest_ids(sets: DataFrame, k: int) -> DataFrame:
         F.transform(F.sort_array(F.collect_list(F.struct("_r", "id"))), lambda x: x["id"]).alias("ids"))
 
 
+def with_set_ids(distinct_sets: DataFrame) -> DataFrame:
+    """Add ``sid``, a dense integer id per distinct set, so later joins and groupings key on
+    a number instead of an array."""
+    return number_rows(distinct_sets, order=["tset"], name="sid")
+
+
 def set_pairs(distinct_sets: DataFrame) -> DataFrame:
-    """``a, b, shared, na, nb`` for pairs of different distinct sets sharing at least one tag.
+    """``a, b, shared, na, nb`` for pairs of different distinct sets (by ``sid``) sharing at
+    least one tag.
 
     The tag-to-set inverted lists are joined on the tag; the number of shared
     tags is the number of join hits per pair (a sparse matrix product).
     """
-    inv = distinct_sets.select(F.col("tset").alias("a"), F.col("n").alias("na"), F.explode("tset").alias("tag"))
+    inv = distinct_sets.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.explode("tset").alias("tag"))
     inv_b = inv.select(F.col("a").alias("b"), F.col("na").alias("nb"), "tag")
     pairs = inv.join(inv_b, "tag").where(F.col("a") != F.col("b"))
     return pairs.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
@@ -43,17 +51,29 @@ def set_pairs(distinct_sets: DataFrame) -> DataFrame:
 
 def top_similar(sets: DataFrame, k: int = 5) -> DataFrame:
     """``id, rank, other_id, jaccard``: for each talk, the ``k`` other talks with the highest
-    Jaccard similarity above 0, ties by other id."""
-    firsts = smallest_ids(sets, k + 1)
-    pairs = set_pairs(firsts.select("tset", "n"))
+    Jaccard similarity above 0, ties by other id.
+
+    Per distinct set only its ``k + 1`` best candidate sets, ordered by
+    (Jaccard descending, smallest member id), can supply a talk's top ``k``:
+    every set ranked ahead of a talk's set contributes at least one talk
+    ranked ahead of it. So candidates are cut to those sets before their ids
+    are expanded, and the cut loses nothing.
+    """
+    firsts = with_set_ids(smallest_ids(sets, k + 1)).cache()
+    pairs = set_pairs(firsts.select("sid", "tset", "n"))
     jac = F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))
-    others = pairs.join(firsts.select(F.col("tset").alias("b"), "ids"), "b").select(
-        F.col("a").alias("tset"), jac.alias("jaccard"), F.explode("ids").alias("other_id"))
-    same = firsts.select("tset", F.lit(1.0).alias("jaccard"), F.explode("ids").alias("other_id"))
+    heads = firsts.select(F.col("sid").alias("b"), F.get("ids", 0).alias("_bmin"))
+    scored = pairs.select("a", "b", jac.alias("jaccard")).join(heads, "b")
+    wb = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("_bmin").asc())
+    near = scored.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= k + 1)
+    others = near.join(firsts.select(F.col("sid").alias("b"), "ids"), "b").select(
+        "a", "jaccard", F.explode("ids").alias("other_id"))
+    same = firsts.select(F.col("sid").alias("a"), F.lit(1.0).alias("jaccard"), F.explode("ids").alias("other_id"))
     cand = others.unionByName(same)
-    w = Window.partitionBy("tset").orderBy(F.col("jaccard").desc(), F.col("other_id").asc())
+    w = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("other_id").asc())
     best = (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
-            .groupBy("tset").agg(F.sort_array(F.collect_list(F.struct("_r", "other_id", "jaccard"))).alias("cands")))
+            .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("_r", "other_id", "jaccard"))).alias("cands")))
+    best = best.join(firsts.select(F.col("sid").alias("a"), "tset"), "a").drop("a")
     per_talk = lookup_join(sets.select("id", "tset"), best, ["tset"], "inner")
     mine = F.filter("cands", lambda c: c["other_id"] != F.col("id"))
     return per_talk.select("id", F.posexplode(F.slice(mine, 1, k)).alias("_p", "c")).select(
