@@ -85,6 +85,44 @@ def paging_value(value: Column, default: int) -> tuple[Column, Column]:
     return resolved, defaulted | whole
 
 
+def field_parts(v: Column, name: str) -> list[Column]:
+    """Columns ``_f_<name>`` (kind), ``_t_<name>`` (text), ``_n_<name>`` (number) and
+    ``_l_<name>`` (integer) of one field, each evaluated once per row so that the checks
+    built on them only compare plain values."""
+    value = field(v, name)
+    return [value_kind(value).alias(f"_f_{name}"),
+            F.try_variant_get(value, "$", "string").alias(f"_t_{name}"),
+            F.try_variant_get(value, "$", "double").alias(f"_n_{name}"),
+            F.try_variant_get(value, "$", "bigint").alias(f"_l_{name}")]
+
+
+def part_missing(name: str) -> Column:
+    """:func:`is_missing` over the columns of :func:`field_parts` (absent fields have a null kind)."""
+    kind, text, number = F.col(f"_f_{name}"), F.col(f"_t_{name}"), F.col(f"_n_{name}")
+    return (kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
+            | (kind.rlike(_NUMERIC_KIND) & (number == 0)) | ((kind == "BOOLEAN") & (text == "false")))
+
+
+def part_structured(name: str) -> Column:
+    kind = F.col(f"_f_{name}")
+    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+
+
+def part_text(name: str) -> Column:
+    """:func:`scalar_text` over the columns of :func:`field_parts`."""
+    return F.when(~part_structured(name), F.col(f"_t_{name}"))
+
+
+def part_paging(name: str, default: int) -> tuple[Column, Column]:
+    """:func:`paging_value` over the columns of :func:`field_parts`."""
+    kind, number, whole_value = F.col(f"_f_{name}"), F.col(f"_n_{name}"), F.col(f"_l_{name}")
+    is_number = kind.rlike(_NUMERIC_KIND)
+    defaulted = kind.isNull() | (kind == "VOID") | (is_number & (number == 0))
+    whole = is_number & (number > 0) & (F.floor(number) == number) & whole_value.isNotNull()
+    resolved = F.when(defaulted, F.lit(default).cast("bigint")).when(whole, whole_value)
+    return resolved, defaulted | whole
+
+
 def first_error(checks: list[tuple[Column, str]]) -> Column:
     """The code of the first failing check, or null when all pass."""
     out = F.lit(None).cast("string")

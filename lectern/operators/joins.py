@@ -46,7 +46,11 @@ def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = DEFAULT_HOT_ROWS,
                 salts: int = DEFAULT_SALTS, hot: DataFrame | None = None) -> DataFrame:
-    """Equi-join ``facts`` to ``lookup`` (at most one row per key) with hot keys salted.
+    """Equi-join ``facts`` to ``lookup`` with hot keys salted.
+
+    ``lookup`` normally holds one row per key (a dimension); it may hold a few
+    (a page of results per key), in which case each hot key's rows are copied
+    ``salts`` times.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys
     never match, as in any equi-join. ``hot`` may pass keys found earlier

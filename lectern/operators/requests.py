@@ -20,11 +20,24 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _error_for(endpoint: str, v: Column) -> Column:
-    checks = rq.field_checks(v, rq.REQUIRED_FIELDS[endpoint])
+def _fields_of(endpoint: str | None) -> list[str]:
+    if endpoint is None:
+        names = sorted({f for fields in rq.REQUIRED_FIELDS.values() for f in fields})
+    else:
+        names = list(rq.REQUIRED_FIELDS[endpoint])
+    if endpoint in (None, "get_talks_by_tag"):
+        names += [name for name, _ in rq.PAGING_DEFAULTS]
+    return names
+
+
+def _error_for(endpoint: str) -> Column:
+    checks: list[tuple[Column, str]] = [(~F.col("_obj"), "malformed_json")]
+    for name in rq.REQUIRED_FIELDS[endpoint]:
+        checks.append((rq.part_missing(name), f"missing_{name}"))
+        checks.append((rq.part_structured(name), f"invalid_{name}"))
     if endpoint == "get_talks_by_tag":
         for name, default in rq.PAGING_DEFAULTS:
-            _, ok = rq.paging_value(rq.field(v, name), default)
+            _, ok = rq.part_paging(name, default)
             checks.append((~ok, f"invalid_{name}"))
     return rq.first_error(checks)
 
@@ -32,32 +45,36 @@ def _error_for(endpoint: str, v: Column) -> Column:
 def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = True) -> DataFrame:
     """Add ``status`` and ``error`` to distinct requests (of one ``endpoint``, or of all).
 
-    The body is parsed once per row into a VARIANT column that every check
-    reads. For a single endpoint the scalar text of each required field is
-    added as a column named after the field; for tag searches the defaulted
-    ``page`` and ``doc_per_page`` too.
+    The body is parsed once per row into a VARIANT; the kind, text and number
+    of each field are extracted once into their own columns, and every check
+    compares those plain values. For a single endpoint the scalar text of each
+    required field is added as a column named after the field; for tag
+    searches the defaulted ``page`` and ``doc_per_page`` too.
     """
     df = distinct_requests(requests) if dedupe else requests
     if endpoint is not None:
         df = df.where(F.col("endpoint") == endpoint)
+    names = _fields_of(endpoint)
     df = df.withColumn("_v", rq.body_variant(F.col("body")))
-    v = F.col("_v")
+    df = df.select("*", rq.is_json_object(F.col("_v")).alias("_obj"),
+                   *[p for name in names for p in rq.field_parts(F.col("_v"), name)])
     if endpoint is None:
         error = F.lit(None).cast("string")
         for ep in reversed(list(rq.REQUIRED_FIELDS)):
-            error = F.when(F.col("endpoint") == ep, _error_for(ep, v)).otherwise(error)
+            error = F.when(F.col("endpoint") == ep, _error_for(ep)).otherwise(error)
     else:
-        error = _error_for(endpoint, v)
+        error = _error_for(endpoint)
     df = df.withColumn("error", error).withColumn(
         "status", F.when(F.col("error").isNull(), F.lit(200)).otherwise(F.lit(500)))
     if endpoint is not None:
         for name in rq.REQUIRED_FIELDS[endpoint]:
-            df = df.withColumn(name, rq.scalar_text(rq.field(v, name)))
+            df = df.withColumn(name, rq.part_text(name))
         if endpoint == "get_talks_by_tag":
             for name, default in rq.PAGING_DEFAULTS:
-                value, _ = rq.paging_value(rq.field(v, name), default)
+                value, _ = rq.part_paging(name, default)
                 df = df.withColumn(name, value)
-    return df.drop("_v")
+    helpers = ["_v", "_obj"] + [f"_{k}_{n}" for n in names for k in "ftnl"]
+    return df.drop(*helpers)
 
 
 def valid_tag_searches(requests: DataFrame, dedupe: bool = True) -> DataFrame:
