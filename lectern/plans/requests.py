@@ -64,27 +64,26 @@ def endpoint_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.col("_copies") - 1).cast("bigint").alias("redeliveries"))
 
 
-def late_request_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_request_report(spark: SparkSession, source_dir: str, block: int = 1 << 20) -> DataFrame:
     """Requests stamped more than ten minutes before a request logged ahead of them.
 
     The running maximum of ``received_at`` over request-id order is a global
-    prefix scan. It runs as two distributed passes: the maximum of each
-    request-id range (one row per range partition), then a running maximum
-    within each range seeded with the maxima of the ranges before it.
+    prefix scan, run as two distributed passes over fixed blocks of ``block``
+    consecutive request ids (each block holds at most ``block`` distinct
+    requests): the maximum of each block, then a running maximum within each
+    block seeded with the maxima of the blocks before it. The seed table has
+    one row per block.
     """
     r = rq_ops.distinct_requests(_requests(spark, source_dir, ["request_id", "endpoint", "received_at"]))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (r.repartitionByRange(n, "request_id").sortWithinPartitions("request_id")
-              .withColumn("_pid", F.spark_partition_id()))
-    block_max = ranged.groupBy("_pid").agg(F.max("received_at").alias("_bmax"))
-    seeds = block_max.withColumn(
-        "_seed", F.max("_bmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    w = Window.partitionBy("_pid").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_lmax", F.max("received_at").over(w))
-    joined = local.join(seeds.select("_pid", "_seed"), "_pid")
+    r = r.withColumn("_blk", F.floor(F.col("request_id") / F.lit(block)))
+    block_max = r.groupBy("_blk").agg(F.max("received_at").alias("_bmax"))
+    seeds = block_max.select("_blk", F.max("_bmax").over(
+        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_seed"))
+    w = Window.partitionBy("_blk").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = r.withColumn("_lmax", F.max("received_at").over(w)).join(seeds, "_blk")
     prior = F.greatest(F.col("_lmax"), F.col("_seed"))
-    lag = F.floor(F.unix_micros(prior).cast("double") / 1e6 - F.unix_micros("received_at").cast("double") / 1e6)
-    out = joined.withColumn("lag_seconds", F.when(prior.isNotNull(), lag.cast("bigint")))
+    lag = F.floor((F.unix_micros(prior) - F.unix_micros("received_at")) / F.lit(1_000_000))
+    out = local.withColumn("lag_seconds", F.when(prior.isNotNull(), lag.cast("bigint")))
     return out.where(F.col("lag_seconds") > 600).select("request_id", "endpoint", "received_at", "lag_seconds")
 
 
