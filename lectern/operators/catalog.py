@@ -130,10 +130,12 @@ def recommendation_targets(enriched: DataFrame) -> DataFrame:
         F.col("tags").alias("tags_rel"))
 
 
-def nested_recommendations(enriched: DataFrame, related: DataFrame, **join_opts) -> DataFrame:
+def nested_recommendations(enriched: DataFrame, related: DataFrame, edges_ready: bool = False,
+                           **join_opts) -> DataFrame:
     """Per source id: ``related_videos``, one RELATED struct per related_id, sorted by
-    related_id with null first."""
-    edges = recommendation_edges(related)
+    related_id with null first. ``related`` is raw edge rows, or already deduplicated
+    edges when ``edges_ready``."""
+    edges = related if edges_ready else recommendation_edges(related)
     resolved = lookup_join(edges, recommendation_targets(enriched), ["slug"], "left", **join_opts)
     return resolved.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in RELATED_FIELDS]))).alias("related_videos"))
@@ -143,8 +145,13 @@ def build_catalog(talks: DataFrame, details: DataFrame, images: DataFrame, tags:
                   related: DataFrame, **join_opts) -> DataFrame:
     """The catalogue: one document per kept talks row, in the column order of
     :data:`lectern.schemas.CATALOG`."""
-    enriched = enriched_talks(talks, details, images, tags, related)
-    nested = nested_recommendations(enriched, related, **join_opts)
+    # Both the documents and the recommendation targets read the enriched talks,
+    # and the edges feed both hot-key detection and the join: each is computed
+    # once and checkpointed to the shared folder instead of being recomputed
+    # from the raw sources by every use.
+    enriched = enriched_talks(talks, details, images, tags, related).checkpoint()
+    edges = recommendation_edges(related).checkpoint()
+    nested = nested_recommendations(enriched, edges, edges_ready=True, **join_opts)
     keyed = enriched.where(F.col("id").isNotNull()).join(nested, "id", "left")
     unkeyed = enriched.where(F.col("id").isNull()).withColumn(
         "related_videos", F.lit(None).cast(nested.schema["related_videos"].dataType))
