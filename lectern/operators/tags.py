@@ -97,3 +97,26 @@ def capped_entries(tags: DataFrame, talks: DataFrame, related: DataFrame, cap: i
         totals["tag"], top["slot"].cast("int").alias("slot"), "video_id", "viewedCount",
         totals["talk_count"].cast("int").alias("talk_count"), "total_views")
     return out
+
+
+def nested_tag_index(entries: DataFrame, index: DataFrame, cap: int) -> DataFrame:
+    """Tag documents ``_id, videos_list, total_views`` for export: each tag's ``cap`` most
+    viewed talks (ties by id) as VIDEO structs, with the uncapped ``talk_count`` and
+    ``total_views`` of ``index`` (``_id, talk_count, total_views``).
+
+    The cap is required: one document embedding every talk of the most common
+    tag would be a single unbounded row. The group limit runs before the
+    shuffle, so a hot tag sends at most ``cap`` rows per map task.
+    """
+    if cap <= 0:
+        raise ValueError("cap must be positive")
+    w = Window.partitionBy("tag").orderBy(F.col("viewedCount").desc_nulls_last(), F.col("video_id").asc())
+    video_cols = ["video_id", "video_title", "speakers", "url", "description", "duration", "url_img",
+                  "viewedCount", "tags", "related_videos"]
+    top = entries.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap)
+    lists = top.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("_r", F.struct(*video_cols).alias("v"))))
+                                   .alias("_l"))
+    lists = lists.select("tag", F.transform("_l", lambda x: x["v"]).alias("videos_list"))
+    out = index.join(lists, index["_id"].eqNullSafe(lists["tag"]), "left")
+    return out.select(index["_id"], F.coalesce("videos_list", F.array().cast(lists.schema["videos_list"].dataType))
+                      .alias("videos_list"), "talk_count", "total_views")

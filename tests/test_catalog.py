@@ -6,6 +6,7 @@ import datetime as dt
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, rows_of_duck, rows_of_spark
 from helpers import write_sources
@@ -84,3 +85,18 @@ def test_matches_reference_sql(spark, mod_name, fn, folder):
     got = rows_of_spark(getattr(mod, fn)(spark, source))
     expected = rows_of_duck(duck(source), getattr(mod, fn.upper() + "_SQL"))
     assert got == expected
+
+
+def test_nested_tag_index_and_array_helpers(spark, hand_dir):
+    from lectern.functions.arrays import distinct_by, sum_by
+    from lectern.operators.tags import nested_tag_index
+    from lectern.plans.refresh import tag_index_tables
+    from lectern.sources.tables import Sources
+    built = catalog.build_catalog(spark, hand_dir)
+    index, entries = tag_index_tables(Sources(spark, hand_dir).table("tags", ["id", "tag"]), built)
+    docs = {r["_id"]: r for r in nested_tag_index(entries, index, cap=1).collect()}
+    assert [v.video_id for v in docs["x"].videos_list] == ["1"] and docs["x"].total_views == 100
+    assert docs["z"].videos_list == [] and docs["z"].total_views == 0
+    arr = spark.createDataFrame([([("a", 1), ("b", None), ("a", 5)],)], "a array<struct<k:string,v:bigint>>")
+    row = arr.select(distinct_by(F.col("a"), "k").alias("d"), sum_by(F.col("a"), "v").alias("s")).first()
+    assert [(x.k, x.v) for x in row.d] == [("a", 1), ("b", None)] and row.s == 6
