@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.time import utc_floor
 from lectern.operators import requests as rq_ops
 from lectern.session import scratch_path
 from lectern.sources.tables import Sources
@@ -58,7 +59,7 @@ def endpoint_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _requests(spark, source_dir)
     copies = r.groupBy("request_id").agg(F.count(F.lit(1)).alias("_copies"))
     v = rq_ops.validate(r).join(copies, "request_id")
-    return v.groupBy("endpoint", F.date_trunc("hour", "received_at").alias("hour")).agg(
+    return v.groupBy("endpoint", utc_floor(F.col("received_at"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("status") == 500, 1)).alias("errors"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("redeliveries"))
