@@ -1,4 +1,4 @@
-"""The catalogue and tag index on a hand-worked case, and against reference SQL."""
+"""The catalogue and tag index on a hand-worked case, and against the same question asked in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ def _sql_cases():
 
 @pytest.mark.parametrize("mod_name,fn", _sql_cases())
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, mod_name, fn, folder):
+def test_matches_duckdb_sql(spark, mod_name, fn, folder):
     from conftest import data_root
     import os
     source = os.path.join(data_root(), folder)

@@ -27,7 +27,7 @@ def _text(x):
     return x if isinstance(x, str) else (None if x is None or isinstance(x, (dict, list)) else str(x))
 
 
-def judge(endpoint, body):
+def expected_outcome(endpoint, body):
     """``(error, fields)`` for one request, following the service's validation rules."""
     if body is None or body == "":
         b = {}
@@ -76,7 +76,7 @@ def test_talks_by_tag_pages(spark, odd_dir, log):
     for rid, ep, body, _, _ in log:
         if ep != "get_talks_by_tag":
             continue
-        err, f = judge(ep, body)
+        err, f = expected_outcome(ep, body)
         if err:
             expected.add((rid, 500, err, None, None))
             continue
@@ -94,7 +94,7 @@ def test_watch_next_and_logins_and_notes(spark, odd_dir, log):
     taken = {r[0] for r in con.execute(f"select _id from '{odd_dir}/notes.parquet'").fetchall()}
     exp_next, exp_login, exp_notes = set(), set(), set()
     for rid, ep, body, _, _ in log:
-        err, f = judge(ep, body) if ep in REQUIRED else (None, {})
+        err, f = expected_outcome(ep, body) if ep in REQUIRED else (None, {})
         if ep == "get_watch_next_by_idx":
             known = f.get("id") if not err and f.get("id") in talk_ids else None
             exp_next.add((rid, 500 if err else 200, err, known))
@@ -123,7 +123,7 @@ def test_hourly_volume(spark, odd_dir, log):
     for rid, ep, body, at, n in log:
         key = (ep, at.replace(minute=0, second=0, microsecond=0))
         expected[key] += 1
-        errors[key] += judge(ep, body)[0] is not None
+        errors[key] += expected_outcome(ep, body)[0] is not None
         copies[key] += n - 1
     got = {(r.endpoint, r.hour): (r.requests, r.errors, r.redeliveries)
            for r in requests.endpoint_hourly_volume(spark, odd_dir).collect()}
@@ -138,7 +138,7 @@ def test_approximate_reports_within_bounds(spark, sf01, odd_dir):
     counts = collections.Counter()
     for _, ep, body in rows:
         if ep == "get_talks_by_tag":
-            err, f = judge(ep, body)
+            err, f = expected_outcome(ep, body)
             if not err:
                 counts[f["tag"]] += 1
     n = sum(counts.values())
