@@ -11,7 +11,6 @@ from lectern.operators import lookups as lk
 from lectern.operators import requests as rq_ops
 from lectern.operators import tags as tg
 from lectern.operators.joins import lookup_join
-from lectern.schemas import RELATED_FIELDS
 from lectern.sources.tables import Sources
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.parsing import is_blank, parse_count, publish_year, strip_space
+from lectern.functions.parsing import is_blank, publish_year, strip_space
 from lectern.operators import catalog as cat
 from lectern.operators import tags as tg
 from lectern.operators.joins import lookup_join

@@ -7,7 +7,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
 from lectern.session import builder
 

@@ -168,3 +168,14 @@ def test_approximate_reports_within_bounds(spark, sf01, odd_dir):
     exact = {r.day: r.emails for r in accounts.login_outcomes_daily(spark, sf01).collect() if r.emails}
     for day, e in exact.items():
         assert abs(est[day] - e) <= 0.05 * e
+
+
+def test_watch_next_lists_equal_catalogue_documents(spark, odd_dir):
+    from lectern.plans import catalog
+    from conftest import canon
+    docs = {r["_id"]: canon(r.related_videos) for r in catalog.build_catalog(spark, odd_dir).collect()
+            if r["_id"] is not None}
+    answered = [r for r in lookups.watch_next(spark, odd_dir).collect() if r.talk_id is not None]
+    assert answered
+    for r in answered:
+        assert canon(r.related_videos) == docs[r.talk_id]
