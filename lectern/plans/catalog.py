@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lectern.functions.parsing import count_parse_outcome, parse_count
 from lectern.operators import catalog as cat
+from lectern.session import scratch_path
+from lectern.sources import store
 from lectern.sources.tables import CATALOG_SOURCES, Sources
 
 
@@ -88,9 +90,18 @@ FROM e LEFT JOIN o ON e.slug = o.slug
 """
 
 
-def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The nested catalogue, one document per kept talks row (see :mod:`lectern.operators.catalog`)."""
-    return _catalog(Sources(spark, source_dir))
+def build_catalog(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build the nested catalogue (one document per kept talks row, see
+    :mod:`lectern.operators.catalog`), report total and keyed talk rows, and store the
+    documents with an id as the catalogue collection at ``target`` (a new committed run
+    replaces the previous one). Returns every built row, null-id talks included.
+    """
+    src = Sources(spark, source_dir)
+    profile = cat.key_profile(src.table("talks", ["id"])).first()
+    print(f"talk rows: {profile['total_rows']} total, {profile['keyed_rows']} keyed")
+    built = _catalog(src).checkpoint()
+    store.publish(built, target or scratch_path(spark, "catalog"), key="_id")
+    return built
 
 
 BUILD_CATALOG_SQL = "WITH en AS (" + ENRICHED_TALKS_SQL + r"""),
