@@ -48,18 +48,19 @@ def two_hop_watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
     """Talks two recommendation steps away that a talk does not already recommend, with the
     number of distinct middle talks.
 
-    Each middle talk's targets are gathered into one list first, so the join
-    from edges to middles is a lookup (one row per middle) that salts popular
-    middles instead of multiplying their rows in one task.
+    First steps are joined to second steps on the middle talk through a salted
+    join: a middle recommended by very many talks (the most recommended talk)
+    has its few outgoing edges copied to each salt instead of receiving all of
+    its incoming edges in one task.
     """
     e = _pairs(Sources(spark, source_dir)).distinct()
-    outs = e.groupBy(F.col("src").alias("mid")).agg(F.collect_list("dst").alias("_next"))
     first = e.select(F.col("src").alias("id"), F.col("dst").alias("mid"))
-    paths = lookup_join(first, outs, ["mid"], "inner").select("id", "mid", F.explode("_next").alias("candidate"))
-    paths = paths.where(F.col("candidate") != F.col("id"))
+    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("candidate"))
+    paths = lookup_join(first, second, ["mid"], "inner").where(F.col("candidate") != F.col("id"))
     direct = e.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
     paths = paths.join(direct, ["id", "candidate"], "left_anti")
-    return paths.groupBy("id", "candidate").agg(F.countDistinct("mid").alias("paths"))
+    # Edges are distinct, so each (id, mid, candidate) path occurs once: a count is exact.
+    return paths.groupBy("id", "candidate").agg(F.count(F.lit(1)).alias("paths"))
 
 
 TWO_HOP_WATCH_NEXT_SQL = """
