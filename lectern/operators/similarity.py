@@ -49,7 +49,54 @@ def set_pairs(distinct_sets: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def top_similar(sets: DataFrame, k: int = 5) -> DataFrame:
+def _subsets(arr):
+    """All non-empty subsets of a short array, each in the array's order."""
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(arr)).cast("int") - 1)
+    return F.transform(masks, lambda m: F.filter(
+        arr, lambda x, i: F.floor(m / F.pow(F.lit(2), i)).cast("int") % 2 == 1))
+
+
+def candidate_sets(distinct_sets: DataFrame, k: int, max_hot_tags: int = 8, hot_min_sets: int = 64) -> DataFrame:
+    """``a, b, jaccard, bmin`` for each distinct set ``a``: candidate sets ``b`` that include
+    its ``k + 1`` most similar other sets (by Jaccard, then smallest member id ``bmin``).
+
+    Pairs sharing a tag outside the few most frequent ("hot") tags are
+    enumerated through those tags' inverted lists, with exact shared counts.
+    Pairs sharing only hot tags are not enumerated: for every subset ``S`` of
+    hot tags it is enough to keep the ``k + 2`` smallest sets (by size, then
+    ``bmin``) containing ``S``, because every other such set ranks behind at
+    least ``k + 1`` of them for any probing set. So the most common tag never
+    produces all pairs of the sets that carry it.
+    """
+    ds = distinct_sets.select("sid", "tset", "n", "bmin")
+    inv = ds.select("sid", F.explode("tset").alias("tag"))
+    sizes = inv.groupBy("tag").agg(F.count(F.lit(1)).alias("_len"))
+    hot_tags = [r["tag"] for r in sizes.where(F.col("_len") >= hot_min_sets)
+                .orderBy(F.col("_len").desc(), F.col("tag").asc()).limit(max_hot_tags).collect()]
+    hot = F.array(*[F.lit(t) for t in hot_tags]).cast("array<string>")
+    ds = ds.withColumn("hset", F.array_intersect("tset", hot))
+
+    cold = ds.select("sid", "n", "bmin", "hset", F.explode(F.array_except("tset", hot)).alias("tag"))
+    a = cold.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.col("hset").alias("ha"), "tag")
+    b = cold.select(F.col("sid").alias("b"), F.col("n").alias("nb"), F.col("hset").alias("hb"), "bmin", "tag")
+    hits = (a.join(b, "tag").where(F.col("a") != F.col("b"))
+            .groupBy("a", "b", "na", "nb", "ha", "hb", "bmin").agg(F.count(F.lit(1)).alias("_cold")))
+    shared = F.col("_cold") + F.size(F.array_intersect("ha", "hb"))
+    cold_pairs = hits.select("a", "b", (shared / (F.col("na") + F.col("nb") - shared)).alias("jaccard"), "bmin")
+
+    with_hot = ds.where(F.size("hset") > 0).select("sid", "tset", "n", "bmin", F.explode(_subsets(F.col("hset"))).alias("s"))
+    w = Window.partitionBy("s").orderBy(F.col("n").asc(), F.col("bmin").asc())
+    lists = (with_hot.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 2)
+             .select("s", F.col("sid").alias("b"), F.col("tset").alias("tb"), F.col("n").alias("nb"), "bmin"))
+    probes = with_hot.select(F.col("sid").alias("a"), F.col("tset").alias("ta"), F.col("n").alias("na"), "s")
+    inter = F.size(F.array_intersect("ta", "tb"))
+    hot_pairs = (probes.join(lists, "s").where(F.col("a") != F.col("b"))
+                 .select("a", "b", (inter / (F.col("na") + F.col("nb") - inter)).alias("jaccard"), "bmin"))
+    both = cold_pairs.unionByName(hot_pairs)
+    return both.groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"), F.min("bmin").alias("bmin"))
+
+
+def top_similar(sets: DataFrame, k: int = 5, **hot_opts) -> DataFrame:
     """``id, rank, other_id, jaccard``: for each talk, the ``k`` other talks with the highest
     Jaccard similarity above 0, ties by other id.
 
@@ -59,12 +106,9 @@ def top_similar(sets: DataFrame, k: int = 5) -> DataFrame:
     ranked ahead of it. So candidates are cut to those sets before their ids
     are expanded, and the cut loses nothing.
     """
-    firsts = with_set_ids(smallest_ids(sets, k + 1)).cache()
-    pairs = set_pairs(firsts.select("sid", "tset", "n"))
-    jac = F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))
-    heads = firsts.select(F.col("sid").alias("b"), F.get("ids", 0).alias("_bmin"))
-    scored = pairs.select("a", "b", jac.alias("jaccard")).join(heads, "b")
-    wb = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("_bmin").asc())
+    firsts = with_set_ids(smallest_ids(sets, k + 1)).withColumn("bmin", F.get("ids", 0)).checkpoint()
+    scored = candidate_sets(firsts, k, **hot_opts)
+    wb = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("bmin").asc())
     near = scored.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= k + 1)
     others = near.join(firsts.select(F.col("sid").alias("b"), "ids"), "b").select(
         "a", "jaccard", F.explode("ids").alias("other_id"))
