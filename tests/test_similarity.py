@@ -6,6 +6,7 @@ import collections
 import itertools
 
 import duckdb
+import pytest
 
 from lectern.plans import similarity, tags
 
@@ -40,3 +41,12 @@ def test_near_duplicates_recall_and_precision(spark, odd_dir):
 def test_cooccurrence_jaccard_bounds(spark, sf001):
     for r in tags.tag_cooccurrence(spark, sf001).collect():
         assert r.tag_a < r.tag_b and 0 < r.jaccard <= 1 and r.shared >= 1
+
+
+@pytest.mark.parametrize("hot", [{"hot_min_sets": 5, "max_hot_tags": 6}, {"hot_min_sets": 1, "max_hot_tags": 3}])
+def test_top_similar_exact_when_hot_tags_are_pruned(spark, odd_dir, hot):
+    from conftest import duck, rows_of_duck, rows_of_spark
+    from lectern.operators.similarity import top_similar
+    from lectern.plans.similarity import SIMILAR_TALKS_BY_TAGS_SQL, _sets
+    got = rows_of_spark(top_similar(_sets(spark, odd_dir), 5, **hot))
+    assert got == rows_of_duck(duck(odd_dir), SIMILAR_TALKS_BY_TAGS_SQL)
