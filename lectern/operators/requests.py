@@ -51,9 +51,10 @@ def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = Tr
     required field is added as a column named after the field; for tag
     searches the defaulted ``page`` and ``doc_per_page`` too.
     """
-    df = distinct_requests(requests) if dedupe else requests
-    if endpoint is not None:
-        df = df.where(F.col("endpoint") == endpoint)
+    # Copies of a request share its endpoint, so filtering first shrinks the
+    # deduplication shuffle without changing which requests remain.
+    df = requests if endpoint is None else requests.where(F.col("endpoint") == endpoint)
+    df = distinct_requests(df) if dedupe else df
     names = _fields_of(endpoint)
     df = df.withColumn("_v", rq.body_variant(F.col("body")))
     df = df.select("*", rq.is_json_object(F.col("_v")).alias("_obj"),

@@ -25,7 +25,10 @@ def _searches(src: Sources) -> DataFrame:
 def talks_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every logged tag search with its page of catalogue talk ids."""
     src = Sources(spark, source_dir)
-    v = rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]), "get_talks_by_tag")
+    # The validated searches feed the error rows, the distinct pages, the hot
+    # pages and the final join; they are checkpointed once instead of being
+    # re-parsed by each.
+    v = rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]), "get_talks_by_tag").checkpoint()
     errors = v.where(F.col("status") == 500).select(
         "request_id", "status", "error", F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("talk_id"))
