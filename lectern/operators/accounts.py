@@ -20,7 +20,7 @@ def check_logins(requests: DataFrame, accounts: DataFrame, dedupe: bool = True,
     otherwise (an unknown user and a wrong password look the same); 500 for a
     malformed body or a missing or invalid field.
     """
-    v = rq_ops.validate(requests, "login", dedupe)
+    v = rq_ops.settled(rq_ops.validate(requests, "login", dedupe))
     ok = v.where(F.col("status") == 200).select("request_id", "received_at", "email", "password")
     creds = accounts.select(F.col("_id").alias("email"), "password", F.lit(True).alias("_match"))
     if ok.isStreaming:

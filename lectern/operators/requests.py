@@ -78,6 +78,12 @@ def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = Tr
     return df.drop(*helpers)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder when it is a batch DataFrame, so that several
+    branches read one validated copy instead of re-parsing every body; streams pass through."""
+    return df if df.isStreaming else df.checkpoint()
+
+
 def valid_tag_searches(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Tag searches that pass validation: ``request_id, received_at, tag, page, size``."""
     v = validate(requests, "get_talks_by_tag", dedupe).where(F.col("status") == 200)

@@ -28,7 +28,8 @@ def talks_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     # The validated searches feed the error rows, the distinct pages, the hot
     # pages and the final join; they are checkpointed once instead of being
     # re-parsed by each.
-    v = rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]), "get_talks_by_tag").checkpoint()
+    v = rq_ops.settled(rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]),
+                                       "get_talks_by_tag"))
     errors = v.where(F.col("status") == 500).select(
         "request_id", "status", "error", F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("talk_id"))
@@ -41,7 +42,8 @@ def talks_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
 def watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer every logged watch-next lookup with the talk's recommendation list."""
     src = Sources(spark, source_dir)
-    v = rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]), "get_watch_next_by_idx")
+    v = rq_ops.settled(rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]),
+                                       "get_watch_next_by_idx"))
     catalog = cat.build_catalog(src.talks, src.details, src.images, src.tags, src.related_videos)
     docs = catalog.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("id"), F.col("_id").alias("talk_id"), "related_videos")
