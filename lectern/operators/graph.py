@@ -27,6 +27,24 @@ def graph_edges(pairs: DataFrame, nodes: DataFrame, self_loops: bool = True) ->
     return e.select("src", "dst")
 
 
+def two_hop_paths(edges: DataFrame) -> DataFrame:
+    """``id, candidate, paths``: talks reachable by exactly two distinct edges from ``id`` that are
+    neither ``id`` nor a direct target of it, with the number of middle talks.
+
+    First steps are joined to second steps on the middle talk through a salted
+    join: a middle recommended by very many talks has its few outgoing edges
+    copied to each salt instead of receiving all incoming edges in one task.
+    """
+    e = edges.select("src", "dst").distinct()
+    first = e.select(F.col("src").alias("id"), F.col("dst").alias("mid"))
+    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("candidate"))
+    paths = lookup_join(first, second, ["mid"], "inner").where(F.col("candidate") != F.col("id"))
+    direct = e.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
+    paths = paths.join(direct, ["id", "candidate"], "left_anti")
+    # Edges are distinct, so each (id, mid, candidate) path occurs once: a count is exact.
+    return paths.groupBy("id", "candidate").agg(F.count(F.lit(1)).alias("paths"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``id, component``: the smallest node id (as text) of each node's undirected component.
 

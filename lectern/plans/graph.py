@@ -46,21 +46,8 @@ def reciprocal_recommendations(spark: SparkSession, source_dir: str) -> DataFram
 
 def two_hop_watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
     """Talks two recommendation steps away that a talk does not already recommend, with the
-    number of distinct middle talks.
-
-    First steps are joined to second steps on the middle talk through a salted
-    join: a middle recommended by very many talks (the most recommended talk)
-    has its few outgoing edges copied to each salt instead of receiving all of
-    its incoming edges in one task.
-    """
-    e = _pairs(Sources(spark, source_dir)).distinct()
-    first = e.select(F.col("src").alias("id"), F.col("dst").alias("mid"))
-    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("candidate"))
-    paths = lookup_join(first, second, ["mid"], "inner").where(F.col("candidate") != F.col("id"))
-    direct = e.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
-    paths = paths.join(direct, ["id", "candidate"], "left_anti")
-    # Edges are distinct, so each (id, mid, candidate) path occurs once: a count is exact.
-    return paths.groupBy("id", "candidate").agg(F.count(F.lit(1)).alias("paths"))
+    number of distinct middle talks (see :func:`lectern.operators.graph.two_hop_paths`)."""
+    return gr.two_hop_paths(_pairs(Sources(spark, source_dir)))
 
 
 TWO_HOP_WATCH_NEXT_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.parsing import parse_duration_seconds, publish_year
 from lectern.operators import catalog as cat
+from lectern.operators import graph as gr
 from lectern.operators import tags as tg
 from lectern.operators.ordering import number_rows
 from lectern.sources.tables import Sources
@@ -95,28 +96,34 @@ def suggest_tags_for_untagged(spark: SparkSession, source_dir: str, top: int = 3
 
 def learned_watch_next(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Per talk, ``top`` talks it does not already recommend, ranked by implicit-feedback ALS
-    factors learned from the watch-next edges (each talk is both a 'user' and an 'item')."""
+    factors learned from the watch-next edges (each talk is both a 'user' and an 'item').
+
+    Candidates are the talks two steps away in the graph (not already
+    recommended, not the talk itself); each candidate is scored by the dot
+    product of the two talks' factors. Scoring only graph candidates avoids
+    scoring every pair of talks.
+    """
     src = Sources(spark, source_dir)
     pairs = cat.resolved_edge_pairs(src.table("talks", ["id", "slug"]),
                                     src.table("related_videos", ["id", "related_id", "slug"]))
     nodes = tg.talk_ids(src.table("talks", ["id"]))
     edges = (pairs.where(F.col("src") != F.col("dst")).distinct()
              .join(nodes.select(F.col("id").alias("src")), "src", "left_semi")
-             .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi"))
-    index = number_rows(nodes, order=["id"], name="ix").checkpoint()
+             .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")).checkpoint()
+    index = number_rows(nodes, order=["id"], name="ix")
     ratings = (edges.join(index.select(F.col("id").alias("src"), F.col("ix").alias("user")), "src")
                .join(index.select(F.col("id").alias("dst"), F.col("ix").alias("item")), "dst")
                .select("user", "item", F.lit(1.0).alias("rating")))
     model = ALS(userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=16, maxIter=10,
                 regParam=0.05, alpha=10.0, seed=11, coldStartStrategy="drop").fit(ratings)
-    # Ask for enough items that, after removing a talk's own targets and itself, ``top`` remain.
-    widest = edges.groupBy("src").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(top + widest + 1).select("user", F.explode("recommendations").alias("r"))
-    recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).where(
-        F.col("user") != F.col("item"))
-    recs = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    best = recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return (best.join(index.select(F.col("ix").alias("user"), F.col("id")), "user")
-            .join(index.select(F.col("ix").alias("item"), F.col("id").alias("candidate")), "item")
+    users = model.userFactors.join(index.select(F.col("ix").alias("id"), F.col("id").alias("talk")), "id").select(
+        F.col("talk").alias("id"), F.col("features").alias("_u"))
+    items = model.itemFactors.join(index.select(F.col("ix").alias("id"), F.col("id").alias("talk")), "id").select(
+        F.col("talk").alias("candidate"), F.col("features").alias("_i"))
+    cands = gr.two_hop_paths(edges).select("id", "candidate")
+    scored = cands.join(users, "id").join(items, "candidate").select(
+        "id", "candidate",
+        F.aggregate(F.zip_with("_u", "_i", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v).alias("score"))
+    w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("candidate").asc())
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("id", F.col("rank").cast("int"), "candidate", "score"))
