@@ -100,3 +100,18 @@ def test_nested_tag_index_and_array_helpers(spark, hand_dir):
     arr = spark.createDataFrame([([("a", 1), ("b", None), ("a", 5)],)], "a array<struct<k:string,v:bigint>>")
     row = arr.select(distinct_by(F.col("a"), "k").alias("d"), sum_by(F.col("a"), "v").alias("s")).first()
     assert [(x.k, x.v) for x in row.d] == [("a", 1), ("b", None)] and row.s == 6
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ["3", "13"]:
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows_of_spark(catalog.build_catalog(spark, odd_dir)),
+                            rows_of_spark(tags.tag_postings(spark, odd_dir)),
+                            rows_of_spark(tags.list_tags(spark, odd_dir)),
+                            rows_of_spark(lookups.talks_by_tag(spark, odd_dir))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
