@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -67,6 +67,38 @@ def talk_texts(src: Sources) -> DataFrame:
         "id", F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit(""))).alias("text"))
 
 
+def fit_tag_suggester(texts: DataFrame, postings: DataFrame, smoothing: float = 1.0, idf: bool = True,
+                      model_type: str = "multinomial"):
+    """Train a naive Bayes model of tags given words of title and description (``texts``: id,
+    text), one example per tagged talk and tag (``postings``: tag, id). Tags are indexed with
+    ``StringIndexer`` (the tag vocabulary is the label list). Returns ``(features, model, labels)``
+    where ``labels`` maps ``label_id`` to ``tag``."""
+    indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc").fit(postings)
+    spark = postings.sparkSession
+    labels = spark.createDataFrame(list(enumerate(indexer.labels)), "label_id int, tag string")
+    tagged = texts.join(postings.select("id").distinct(), "id", "left_semi")
+    examples = indexer.transform(tagged.join(postings, "id")).select("id", "text", "label")
+    stages = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+              HashingTF(inputCol="words", outputCol="tf" if idf else "features", numFeatures=1 << 14,
+                        binary=model_type == "bernoulli")]
+    if idf:
+        stages.append(IDF(inputCol="tf", outputCol="features", minDocFreq=2))
+    feats = Pipeline(stages=stages).fit(tagged)
+    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType=model_type).fit(
+        feats.transform(examples))
+    return feats, model, labels
+
+
+def suggest_tags(fitted, texts: DataFrame, top: int = 3) -> DataFrame:
+    """``id, rank, tag, score``: the ``top`` most likely tags for each talk of ``texts``."""
+    feats, model, labels = fitted
+    scored = model.transform(feats.transform(texts)).select("id", "probability")
+    probs = scored.select("id", F.posexplode(vector_to_array("probability")).alias("label_id", "score"))
+    w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("label_id").asc())
+    best = probs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return best.join(labels, "label_id").select("id", F.col("rank").cast("int"), "tag", "score")
+
+
 def suggest_tags_for_untagged(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
     """For talks without tags, the ``top`` tags a multinomial naive Bayes model (trained on the
     title and description words of tagged talks, one example per talk and tag) finds most likely."""
@@ -74,24 +106,8 @@ def suggest_tags_for_untagged(spark: SparkSession, source_dir: str, top: int = 3
     texts = talk_texts(src)
     postings = tg.tag_members(src.table("tags", ["id", "tag"]), src.table("talks", ["id"])).where(
         F.col("tag").isNotNull())
-    tagged = texts.join(postings.select("id").distinct(), "id", "left_semi")
     untagged = texts.join(postings.select("id").distinct(), "id", "left_anti")
-    labels = number_rows(postings.select("tag").distinct(), order=["tag"], name="label_id")
-    examples = (tagged.join(postings, "id").join(labels, "tag")
-                .select("id", "text", F.col("label_id").cast("double").alias("label")))
-    feats = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-    ])
-    fmodel = feats.fit(tagged)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial").fit(
-        fmodel.transform(examples))
-    scored = nb.transform(fmodel.transform(untagged)).select("id", "probability")
-    probs = scored.select("id", F.posexplode(vector_to_array("probability")).alias("label_id", "score"))
-    w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("label_id").asc())
-    best = probs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return best.join(labels, "label_id").select("id", F.col("rank").cast("int"), "tag", "score")
+    return suggest_tags(fit_tag_suggester(texts, postings), untagged, top)
 
 
 def learned_watch_next(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
@@ -110,7 +126,7 @@ def learned_watch_next(spark: SparkSession, source_dir: str, top: int = 5) -> Da
     edges = (pairs.where(F.col("src") != F.col("dst")).distinct()
              .join(nodes.select(F.col("id").alias("src")), "src", "left_semi")
              .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")).checkpoint()
-    index = number_rows(nodes, order=["id"], name="ix")
+    index = number_rows(nodes, order=["id"], name="ix").checkpoint()
     ratings = (edges.join(index.select(F.col("id").alias("src"), F.col("ix").alias("user")), "src")
                .join(index.select(F.col("id").alias("dst"), F.col("ix").alias("item")), "dst")
                .select("user", "item", F.lit(1.0).alias("rating")))
