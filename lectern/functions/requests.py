@@ -3,7 +3,7 @@
 A body is parsed once into a VARIANT. Null or empty text means ``{}``; text
 that is not a JSON object is ``malformed_json``. A required field is
 *missing* when it is absent, JSON null, ``""``, ``0`` or ``false`` (the
-"falsy" rule of the original handlers, under which ``"0"`` is present), and
+"falsy" rule of the endpoints, under which ``"0"`` is present), and
 *invalid* when it is an object or an array. Other scalars are used as text:
 ``123`` becomes ``"123"``.
 

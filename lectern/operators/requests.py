@@ -1,6 +1,6 @@
 """The request log as tables: deduplication and validation of every endpoint.
 
-Each handler of the original service answered one JSON request at a time;
+An endpoint answers one JSON request at a time;
 here a whole log of requests is validated in one pass. Every row gets a
 ``status`` (200 or 500) and an ``error`` code: ``malformed_json``,
 ``missing_<field>`` or ``invalid_<field>``, naming only the first failing

@@ -1,6 +1,6 @@
 """The tag index, kept flat.
 
-A tag's document in the original index embeds every talk of the tag, which
+A tag's document in a nested index embeds every talk of the tag, which
 for the most common tag means one row holding a tenth of the catalogue. Here
 the index is two flat tables instead:
 
