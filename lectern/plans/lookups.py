@@ -56,12 +56,25 @@ def watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
     return ok.select("request_id", "status", "error", "talk_id", "related_videos").unionByName(bad)
 
 
+def _enriched_for(src: Sources, ids: DataFrame, extra_talks: DataFrame | None = None) -> DataFrame:
+    """Enriched rows of the talks with the given ``ids`` only: a talk's row depends only on
+    source rows with its id, so every source is semi-joined to ``ids`` before the joins.
+    ``extra_talks`` adds talks rows without an id (they need no attachments)."""
+    talks = src.talks.join(ids, "id", "left_semi")
+    if extra_talks is not None:
+        talks = talks.unionByName(extra_talks)
+    return cat.enriched_talks(talks, src.details.join(ids, "id", "left_semi"),
+                              src.images.join(ids, "id", "left_semi"), src.tags.join(ids, "id", "left_semi"),
+                              src.related_videos.join(ids, "id", "left_semi"))
+
+
 def talk_page_for_tag(spark: SparkSession, source_dir: str, tag: str = "technology", page: int = 2,
                       size: int = 10) -> DataFrame:
-    """One page of catalogue talks carrying ``tag`` (single request given as arguments)."""
+    """One page of catalogue talks carrying ``tag`` (single request given as arguments).
+    Only the talks on the page are enriched."""
     src = Sources(spark, source_dir)
     rows = lk.page_for_tag(_postings(src), tag, page, size)
-    en = cat.enriched_talks(src.talks, src.details, src.images, src.tags, src.related_videos)
+    en = _enriched_for(src, rows.select("id"))
     return rows.join(en, "id").select("position", F.col("id").alias("_id"), "title", "speakers", "url",
                                       "viewedCount", "tags")
 
@@ -69,13 +82,17 @@ def talk_page_for_tag(spark: SparkSession, source_dir: str, tag: str = "technolo
 def watch_next_for_talk(spark: SparkSession, source_dir: str, talk_id: str = "7") -> DataFrame:
     """The recommendation list of one talk, one row per entry in stored order.
 
-    The talk's edges are filtered before anything is joined, so only the
-    targets it names are resolved.
+    The talk's edges are filtered before anything is joined, and only the
+    talks that own the recommended slugs (all rows of their ids, so each
+    talk's chosen row is the catalogue's) are enriched.
     """
     src = Sources(spark, source_dir)
     exists = tg.talk_ids(src.table("talks", ["id"])).where(F.col("id") == talk_id)
-    en = cat.enriched_talks(src.talks, src.details, src.images, src.tags, src.related_videos)
     edges = src.table("related_videos", ["id", "related_id", "slug"]).where(F.col("id") == talk_id)
+    slugs = edges.select("slug").distinct()
+    owners = src.talks.join(slugs, "slug", "left_semi")
+    owner_ids = owners.where(F.col("id").isNotNull()).select("id").distinct()
+    en = _enriched_for(src, owner_ids, owners.where(F.col("id").isNull()))
     nested = cat.nested_recommendations(en, edges).join(exists, "id", "left_semi")
     return nested.select(F.posexplode("related_videos").alias("pos", "r")).select(
         (F.col("pos") + 1).cast("int").alias("position"),

@@ -179,3 +179,19 @@ def test_watch_next_lists_equal_catalogue_documents(spark, odd_dir):
     assert answered
     for r in answered:
         assert canon(r.related_videos) == docs[r.talk_id]
+
+
+def test_single_request_forms_match_the_catalogue(spark, odd_dir):
+    from lectern.plans import catalog
+    from conftest import canon
+    docs = {r["_id"]: r for r in catalog.build_catalog(spark, odd_dir).collect() if r["_id"] is not None}
+    got = [tuple(canon(v) for v in r) for r in lookups.watch_next_for_talk(spark, odd_dir).orderBy("position").collect()]
+    fields = ["related_id", "title_rel", "speakers_rel", "url_rel", "description_rel", "duration_rel",
+              "url_img_rel", "tags_rel"]
+    expected = [tuple([i + 1] + [canon(getattr(e, f)) for f in fields]) for i, e in enumerate(docs["7"].related_videos or [])]
+    assert got == expected
+    page = lookups.talk_page_for_tag(spark, odd_dir).orderBy("position").collect()
+    for r in page:
+        d = docs[r["_id"]]
+        assert (r.title, r.speakers, r.url, r.viewedCount, r.tags) == (d.title, d.speakers, d.url, d.viewedCount, d.tags)
+    assert [r.position for r in page] == list(range(1, len(page) + 1))
