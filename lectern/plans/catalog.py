@@ -150,3 +150,18 @@ def view_count_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     per_text = rv.groupBy("viewedCount").agg(F.count(F.lit(1)).alias("rows"))
     return per_text.select("viewedCount", count_parse_outcome(F.col("viewedCount")).alias("outcome"),
                            parse_count(F.col("viewedCount")).alias("parsed"), "rows")
+
+
+VIEW_COUNT_PARSE_AUDIT_SQL = r"""
+WITH c AS (SELECT viewedCount, count(*) AS rows FROM related_videos GROUP BY viewedCount),
+t AS (SELECT *, regexp_replace(viewedCount, '^\s+|\s+$', '', 'g') AS s FROM c),
+p AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(s, '^([+-]?[0-9]+)(\.[0-9]+)?$', 1), '') AS BIGINT) AS parsed FROM t)
+SELECT viewedCount,
+       CASE WHEN viewedCount IS NULL THEN 'null'
+            WHEN regexp_full_match(s, '[+-]?[0-9]+') AND parsed IS NOT NULL THEN 'integer'
+            WHEN regexp_full_match(s, '[+-]?[0-9]+\.[0-9]+') AND parsed IS NOT NULL THEN 'truncated'
+            WHEN regexp_full_match(s, '([+-]?[0-9]+)(\.[0-9]+)?') THEN 'out_of_range'
+            ELSE 'unparsable' END AS outcome,
+       parsed, rows
+FROM p
+"""

@@ -100,3 +100,26 @@ def recommendation_tag_overlap(spark: SparkSession, source_dir: str) -> DataFram
     return j.groupBy(F.col("src").alias("id")).agg(
         F.count(F.lit(1)).alias("edges"), F.avg("_j").alias("mean_jaccard"),
         F.count(F.when(F.col("_none"), 1)).alias("no_overlap"))
+
+
+_RESOLVED_EDGES_SQL = """
+WITH e AS (
+  SELECT DISTINCT r.id AS src, o.target_id AS dst
+  FROM (SELECT id, related_id, min(slug) AS slug FROM related_videos GROUP BY id, related_id) r
+  JOIN (SELECT slug, min(id) AS target_id FROM talks GROUP BY slug) o ON r.slug = o.slug
+  WHERE r.id IS NOT NULL AND o.target_id IS NOT NULL)
+"""
+
+RECOMMENDATION_DEGREES_SQL = _RESOLVED_EDGES_SQL + """,
+i AS (SELECT DISTINCT id FROM talks WHERE id IS NOT NULL),
+o AS (SELECT src AS id, count(*) AS out_degree, bool_or(src = dst) AS self_loop FROM e GROUP BY src),
+n AS (SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst)
+SELECT i.id, coalesce(o.out_degree, 0) AS out_degree, coalesce(n.in_degree, 0) AS in_degree,
+       coalesce(o.self_loop, false) AS self_loop
+FROM i LEFT JOIN o ON i.id = o.id LEFT JOIN n ON i.id = n.id
+"""
+
+RECIPROCAL_RECOMMENDATIONS_SQL = _RESOLVED_EDGES_SQL + """
+SELECT a.src AS id_a, a.dst AS id_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""

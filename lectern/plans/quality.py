@@ -162,3 +162,44 @@ def most_recommended_talks(spark: SparkSession, source_dir: str, top: int = 20)
         "rank", F.row_number().over(Window.orderBy(
             F.col("recommenders").desc(), F.col("dst").asc())))
     return ranked.select(F.col("rank").cast("int"), F.col("dst").alias("id"), "title", "recommenders")
+
+
+CONFLICTING_RECOMMENDATIONS_SQL = """
+SELECT id, related_id, list_sort(list(DISTINCT slug) FILTER (WHERE slug IS NOT NULL)) AS slugs,
+       min(slug) AS chosen, count(*) AS rows
+FROM related_videos GROUP BY id, related_id HAVING count(DISTINCT slug) >= 2
+"""
+
+SHARED_SLUGS_SQL = """
+SELECT slug, coalesce(list_sort(list(DISTINCT id) FILTER (WHERE id IS NOT NULL)), []) AS ids, min(id) AS winner
+FROM talks GROUP BY slug
+HAVING count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+SPEAKER_TALK_COUNTS_SQL = r"""
+WITH t AS (SELECT id, speakers FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY slug NULLS LAST, speakers NULLS LAST,
+                                 title NULLS LAST, url NULLS LAST) AS rn
+    FROM talks WHERE id IS NOT NULL) WHERE rn = 1),
+v AS (SELECT id, max(TRY_CAST(NULLIF(regexp_extract(regexp_replace(viewedCount, '^\s+|\s+$', '', 'g'),
+                 '^([+-]?[0-9]+)(\.[0-9]+)?$', 1), '') AS BIGINT)) AS viewedCount
+      FROM related_videos GROUP BY id)
+SELECT NULLIF(regexp_replace(t.speakers, '^\s+|\s+$', '', 'g'), '') AS speaker, count(*) AS talks,
+       CAST(sum(coalesce(v.viewedCount, 0)) AS BIGINT) AS total_views
+FROM t LEFT JOIN v ON t.id = v.id GROUP BY 1
+"""
+
+TALK_COVERAGE_GAPS_SQL = r"""
+WITH i AS (SELECT DISTINCT id FROM talks WHERE id IS NOT NULL),
+v AS (SELECT id FROM related_videos GROUP BY id
+      HAVING max(TRY_CAST(NULLIF(regexp_extract(regexp_replace(viewedCount, '^\s+|\s+$', '', 'g'),
+                 '^([+-]?[0-9]+)(\.[0-9]+)?$', 1), '') AS BIGINT)) IS NOT NULL),
+f AS (SELECT i.id,
+        i.id NOT IN (SELECT id FROM details) AS no_details,
+        i.id NOT IN (SELECT id FROM images) AS no_image,
+        i.id NOT IN (SELECT id FROM tags) AS no_tags,
+        i.id NOT IN (SELECT id FROM related_videos) AS no_edges,
+        i.id NOT IN (SELECT id FROM v) AS no_views FROM i)
+SELECT *, CAST(no_details::INT + no_image::INT + no_tags::INT + no_edges::INT + no_views::INT AS INTEGER) AS gaps
+FROM f
+"""
