@@ -123,3 +123,18 @@ RECIPROCAL_RECOMMENDATIONS_SQL = _RESOLVED_EDGES_SQL + """
 SELECT a.src AS id_a, a.dst AS id_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
 """
+
+RECOMMENDATION_TAG_OVERLAP_SQL = """
+WITH e AS (
+  SELECT r.id AS src, o.target_id AS dst
+  FROM (SELECT id, related_id, min(slug) AS slug FROM related_videos GROUP BY id, related_id) r
+  JOIN (SELECT slug, min(id) AS target_id FROM talks GROUP BY slug) o ON r.slug = o.slug
+  WHERE r.id IS NOT NULL AND o.target_id IS NOT NULL),
+s AS (SELECT id, list(DISTINCT tag) AS tset FROM tags WHERE tag IS NOT NULL GROUP BY id),
+j AS (SELECT e.src, coalesce(a.tset, []) AS ta, coalesce(b.tset, []) AS tb
+      FROM e LEFT JOIN s a ON e.src = a.id LEFT JOIN s b ON e.dst = b.id),
+k AS (SELECT src, len(list_intersect(ta, tb)) AS inter, len(ta) + len(tb) - len(list_intersect(ta, tb)) AS uni FROM j)
+SELECT src AS id, count(*) AS edges, avg(CASE WHEN uni = 0 THEN 0.0 ELSE inter / uni END) AS mean_jaccard,
+       count(*) FILTER (WHERE inter = 0) AS no_overlap
+FROM k GROUP BY src
+"""

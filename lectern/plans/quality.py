@@ -203,3 +203,37 @@ f AS (SELECT i.id,
 SELECT *, CAST(no_details::INT + no_image::INT + no_tags::INT + no_edges::INT + no_views::INT AS INTEGER) AS gaps
 FROM f
 """
+
+DANGLING_RECOMMENDATIONS_SQL = """
+WITH e AS (SELECT id, related_id, min(slug) AS slug FROM related_videos GROUP BY id, related_id),
+d AS (SELECT e.*, (e.slug IS NULL OR e.slug NOT IN (SELECT slug FROM talks WHERE slug IS NOT NULL)) AS dangling FROM e)
+SELECT id, count(*) FILTER (WHERE dangling) AS dangling, count(*) AS edges,
+       coalesce(list_sort(list(DISTINCT slug) FILTER (WHERE dangling AND slug IS NOT NULL)), []) AS dangling_slugs
+FROM d GROUP BY id HAVING count(*) FILTER (WHERE dangling) > 0
+"""
+
+STALE_RECOMMENDATION_TITLES_SQL = """
+WITH t AS (SELECT slug, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY id NULLS LAST, speakers NULLS LAST,
+                                 title NULLS LAST, url NULLS LAST) AS rn FROM talks) WHERE rn = 1),
+r AS (SELECT DISTINCT id, related_id, slug, title FROM related_videos)
+SELECT r.id, r.related_id, r.slug, r.title AS scraped_title, t.title AS current_title,
+       coalesce(lower(r.title) = lower(t.title), false) AS case_only
+FROM r JOIN t ON r.slug = t.slug WHERE r.title IS DISTINCT FROM t.title
+"""
+
+MOST_RECOMMENDED_TALKS_SQL = """
+WITH e AS (
+  SELECT r.id AS src, o.target_id AS dst
+  FROM (SELECT id, related_id, min(slug) AS slug FROM related_videos GROUP BY id, related_id) r
+  JOIN (SELECT slug, min(id) AS target_id FROM talks GROUP BY slug) o ON r.slug = o.slug
+  WHERE r.id IS NOT NULL AND o.target_id IS NOT NULL),
+c AS (SELECT dst AS id, count(DISTINCT src) AS recommenders FROM e WHERE src <> dst GROUP BY dst),
+t AS (SELECT id, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY slug NULLS LAST, speakers NULLS LAST,
+                                 title NULLS LAST, url NULLS LAST) AS rn
+    FROM talks WHERE id IS NOT NULL) WHERE rn = 1),
+r AS (SELECT c.*, row_number() OVER (ORDER BY recommenders DESC, id) AS rank FROM c)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.id, t.title, r.recommenders FROM r LEFT JOIN t ON r.id = t.id
+WHERE r.rank <= 20
+"""

@@ -190,3 +190,26 @@ def approx_view_quantiles_by_tag(spark: SparkSession, source_dir: str) -> DataFr
         F.count(F.lit(1)).alias("counted"),
         F.percentile_approx("viewedCount", 0.5, 10000).alias("p50"),
         F.percentile_approx("viewedCount", 0.9, 10000).alias("p90"))
+
+
+TAG_SPELLING_VARIANTS_SQL = r"""
+WITH t AS (SELECT id, tag, lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS normal_tag FROM tags WHERE tag IS NOT NULL)
+SELECT normal_tag, list_sort(list(DISTINCT tag)) AS variants, count(*) AS rows, count(DISTINCT id) AS talks
+FROM t GROUP BY normal_tag HAVING count(DISTINCT tag) >= 2
+"""
+
+DURATION_BY_TAG_SQL = r"""
+WITH d AS (SELECT id, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY description NULLS LAST, duration NULLS LAST,
+                                 publishedAt NULLS LAST) AS rn FROM details) WHERE rn = 1),
+s AS (SELECT id, regexp_replace(duration, '^\s+|\s+$', '', 'g') AS t FROM d),
+secs AS (SELECT id, CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT)
+                         WHEN regexp_full_match(t, '[0-9]{1,2}:[0-9]{2}')
+                         THEN CAST(split_part(t, ':', 1) AS BIGINT) * 60 + CAST(split_part(t, ':', 2) AS BIGINT)
+                    END AS seconds FROM s),
+m AS (SELECT DISTINCT tag, id FROM tags
+      WHERE tag IS NOT NULL AND id IN (SELECT id FROM talks WHERE id IS NOT NULL))
+SELECT m.tag, count(*) AS talks, count(secs.seconds) AS timed, avg(secs.seconds) AS mean_seconds,
+       min(secs.seconds) AS min_seconds, max(secs.seconds) AS max_seconds
+FROM m LEFT JOIN secs ON m.id = secs.id GROUP BY m.tag
+"""
