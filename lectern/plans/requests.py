@@ -97,3 +97,49 @@ SELECT request_id, endpoint, received_at,
        CAST(floor((epoch_us(prior) - epoch_us(received_at)) / 1000000.0) AS BIGINT) AS lag_seconds
 FROM l WHERE floor((epoch_us(prior) - epoch_us(received_at)) / 1000000.0) > 600
 """
+
+
+def _missing_sql(field: str) -> str:
+    t, v = f"json_type(b, '$.{field}')", f"json_extract(b, '$.{field}')"
+    return (f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'VARCHAR' AND json_extract_string(b, '$.{field}') = '')"
+            f" OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({v} AS DOUBLE) = 0)"
+            f" OR ({t} = 'BOOLEAN' AND NOT TRY_CAST({v} AS BOOLEAN)))")
+
+
+def _invalid_sql(field: str) -> str:
+    return f"(json_type(b, '$.{field}') IN ('OBJECT', 'ARRAY'))"
+
+
+def _paging_bad_sql(field: str) -> str:
+    t, v = f"json_type(b, '$.{field}')", f"TRY_CAST(json_extract(b, '$.{field}') AS DOUBLE)"
+    ok = (f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND ({v} = 0 OR "
+          f"({v} > 0 AND {v} = floor({v})))))")
+    return f"(NOT {ok})"
+
+
+def _error_sql() -> str:
+    required = {"get_talks_by_tag": ["tag"], "get_watch_next_by_idx": ["id"], "get_all_tags": [],
+                "login": ["email", "password"], "add_note": ["id", "video", "nota"]}
+    branches = []
+    for endpoint, fields in required.items():
+        checks = []
+        for f in fields:
+            checks += [f"WHEN {_missing_sql(f)} THEN 'missing_{f}'", f"WHEN {_invalid_sql(f)} THEN 'invalid_{f}'"]
+        if endpoint == "get_talks_by_tag":
+            checks += [f"WHEN {_paging_bad_sql(f)} THEN 'invalid_{f}'" for f in ["page", "doc_per_page"]]
+        inner = f"CASE {' '.join(checks)} END" if checks else "NULL"
+        branches.append(f"WHEN endpoint = '{endpoint}' THEN {inner}")
+    return f"CASE WHEN NOT is_object THEN 'malformed_json' {' '.join(branches)} END"
+
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH d AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(body) AS body
+           FROM api_requests GROUP BY request_id),
+p AS (SELECT request_id, endpoint, CASE WHEN body IS NULL OR body = '' THEN '{{}}' ELSE body END AS b FROM d),
+v AS (SELECT *, coalesce(json_valid(b), false) AS is_json FROM p),
+o AS (SELECT request_id, endpoint, is_json AND json_type(CASE WHEN is_json THEN b END) = 'OBJECT' AS is_object,
+             CASE WHEN is_json AND json_type(CASE WHEN is_json THEN b END) = 'OBJECT' THEN b ELSE '{{}}' END AS b
+      FROM v),
+e AS (SELECT request_id, endpoint, {_error_sql()} AS error FROM o)
+SELECT request_id, endpoint, CASE WHEN error IS NULL THEN 200 ELSE 500 END AS status, error FROM e
+"""
