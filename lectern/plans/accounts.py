@@ -10,6 +10,7 @@ from lectern.functions.parsing import fold_text
 from lectern.functions.time import utc_day
 from lectern.operators import accounts as acc
 from lectern.operators import requests as rq_ops
+from lectern.plans.requests import scalar_text_sql, validated_requests_sql
 from lectern.sources import store
 from lectern.session import scratch_path
 from lectern.sources.tables import Sources
@@ -96,3 +97,18 @@ def load_accounts(spark: SparkSession, source_dir: str, target: str | None = Non
 
 
 LOAD_ACCOUNTS_SQL = "SELECT _id, username, password FROM accounts"
+
+
+CHECK_LOGINS_SQL = validated_requests_sql() + f"""
+, l AS (SELECT request_id, error, {scalar_text_sql("email")} AS email, {scalar_text_sql("password")} AS pw
+        FROM e WHERE endpoint = 'login')
+SELECT request_id,
+       CASE WHEN error IS NOT NULL THEN 500
+            WHEN EXISTS (SELECT 1 FROM accounts a WHERE a._id = l.email AND a.password = l.pw) THEN 200
+            ELSE 404 END AS status,
+       CASE WHEN error IS NOT NULL THEN error
+            WHEN EXISTS (SELECT 1 FROM accounts a WHERE a._id = l.email AND a.password = l.pw) THEN NULL
+            ELSE 'no_match' END AS error,
+       email
+FROM l
+"""

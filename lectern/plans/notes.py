@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lectern.functions.time import utc_day
 from lectern.operators import notes as nt
 from lectern.operators import tags as tg
+from lectern.plans.requests import scalar_text_sql, validated_requests_sql
 from lectern.session import scratch_path
 from lectern.sources.tables import Sources
 
@@ -86,3 +87,17 @@ def note_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.when(F.col("status") == 200, 1)).alias("stored"),
         F.count(F.when(F.col("error") == "duplicate_id", 1)).alias("duplicates"),
         F.count(F.when((F.col("status") == 500) & (F.col("error") != "duplicate_id"), 1)).alias("invalid"))
+
+
+ADD_NOTES_SQL = validated_requests_sql() + f"""
+, n AS (SELECT request_id, error, {scalar_text_sql("id")} AS note_id FROM e WHERE endpoint = 'add_note'),
+f AS (SELECT request_id, note_id FROM n
+      WHERE error IS NULL AND note_id NOT IN (SELECT _id FROM notes WHERE _id IS NOT NULL)),
+w AS (SELECT note_id, min(request_id) AS request_id FROM f GROUP BY note_id)
+SELECT n.request_id,
+       CASE WHEN n.error IS NOT NULL THEN 500 WHEN w.request_id IS NOT NULL THEN 200 ELSE 500 END AS status,
+       CASE WHEN n.error IS NOT NULL THEN n.error WHEN w.request_id IS NOT NULL THEN NULL ELSE 'duplicate_id' END
+           AS error,
+       n.note_id
+FROM n LEFT JOIN w ON n.request_id = w.request_id
+"""

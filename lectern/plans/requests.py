@@ -132,14 +132,29 @@ def _error_sql() -> str:
     return f"CASE WHEN NOT is_object THEN 'malformed_json' {' '.join(branches)} END"
 
 
-REQUEST_OUTCOMES_SQL = f"""
-WITH d AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(body) AS body
-           FROM api_requests GROUP BY request_id),
-p AS (SELECT request_id, endpoint, CASE WHEN body IS NULL OR body = '' THEN '{{}}' ELSE body END AS b FROM d),
+def validated_requests_sql() -> str:
+    """A ``WITH`` prefix ending in view ``e``: one row per request id with ``endpoint``,
+    ``received_at``, the body ``b`` (``{}`` unless it is a JSON object) and ``error``."""
+    return f"""
+WITH d AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(received_at) AS received_at,
+                  any_value(body) AS body FROM api_requests GROUP BY request_id),
+p AS (SELECT request_id, endpoint, received_at, CASE WHEN body IS NULL OR body = '' THEN '{{}}' ELSE body END AS b
+      FROM d),
 v AS (SELECT *, coalesce(json_valid(b), false) AS is_json FROM p),
-o AS (SELECT request_id, endpoint, is_json AND json_type(CASE WHEN is_json THEN b END) = 'OBJECT' AS is_object,
+o AS (SELECT request_id, endpoint, received_at,
+             is_json AND json_type(CASE WHEN is_json THEN b END) = 'OBJECT' AS is_object,
              CASE WHEN is_json AND json_type(CASE WHEN is_json THEN b END) = 'OBJECT' THEN b ELSE '{{}}' END AS b
       FROM v),
-e AS (SELECT request_id, endpoint, {_error_sql()} AS error FROM o)
+e AS (SELECT request_id, endpoint, received_at, b, {_error_sql()} AS error FROM o)
+"""
+
+
+def scalar_text_sql(field: str) -> str:
+    """The text of a scalar body field (null for absent, null, objects and arrays)."""
+    return (f"CASE WHEN json_type(b, '$.{field}') IN ('OBJECT', 'ARRAY') THEN NULL "
+            f"ELSE json_extract_string(b, '$.{field}') END")
+
+
+REQUEST_OUTCOMES_SQL = validated_requests_sql() + """
 SELECT request_id, endpoint, CASE WHEN error IS NULL THEN 200 ELSE 500 END AS status, error FROM e
 """
