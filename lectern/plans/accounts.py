@@ -112,3 +112,16 @@ SELECT request_id,
        email
 FROM l
 """
+
+
+LOGIN_OUTCOMES_DAILY_SQL = validated_requests_sql() + f"""
+, l AS (SELECT request_id, received_at, error, {scalar_text_sql("email")} AS email,
+               {scalar_text_sql("password")} AS pw FROM e WHERE endpoint = 'login'),
+s AS (SELECT *, CASE WHEN error IS NOT NULL THEN 500
+                     WHEN EXISTS (SELECT 1 FROM accounts a WHERE a._id = l.email AND a.password = l.pw) THEN 200
+                     ELSE 404 END AS status FROM l)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE status = 200) AS matched, count(*) FILTER (WHERE status = 404) AS refused,
+       count(*) FILTER (WHERE status = 500) AS invalid, count(DISTINCT email) AS emails
+FROM s GROUP BY 1
+"""

@@ -101,3 +101,17 @@ SELECT n.request_id,
        n.note_id
 FROM n LEFT JOIN w ON n.request_id = w.request_id
 """
+
+
+NOTE_ACTIVITY_DAILY_SQL = validated_requests_sql() + f"""
+, n AS (SELECT request_id, received_at, error, {scalar_text_sql("id")} AS note_id FROM e WHERE endpoint = 'add_note'),
+f AS (SELECT request_id, note_id FROM n
+      WHERE error IS NULL AND note_id NOT IN (SELECT _id FROM notes WHERE _id IS NOT NULL)),
+w AS (SELECT note_id, min(request_id) AS request_id FROM f GROUP BY note_id),
+oc AS (SELECT n.received_at, n.error, w.request_id IS NOT NULL AS accepted FROM n LEFT JOIN w ON n.request_id = w.request_id)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE error IS NULL AND accepted) AS stored,
+       count(*) FILTER (WHERE error IS NULL AND NOT accepted) AS duplicates,
+       count(*) FILTER (WHERE error IS NOT NULL) AS invalid
+FROM oc GROUP BY 1
+"""
