@@ -30,7 +30,7 @@ def deduplicate_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 DEDUPLICATE_REQUESTS_SQL = """
-SELECT request_id, any_value(endpoint) AS endpoint, any_value(received_at) AS received_at,
+SELECT request_id, any_value(endpoint) AS endpoint, any_value(received_at) AT TIME ZONE 'UTC' AS received_at,
        any_value(body) AS body, CAST(count(*) AS INTEGER) AS copies
 FROM api_requests GROUP BY request_id
 """
@@ -93,7 +93,7 @@ WITH d AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(receive
            FROM api_requests GROUP BY request_id),
 l AS (SELECT *, max(received_at) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
       FROM d)
-SELECT request_id, endpoint, received_at,
+SELECT request_id, endpoint, received_at AT TIME ZONE 'UTC' AS received_at,
        CAST(floor((epoch_us(prior) - epoch_us(received_at)) / 1000000.0) AS BIGINT) AS lag_seconds
 FROM l WHERE floor((epoch_us(prior) - epoch_us(received_at)) / 1000000.0) > 600
 """
