@@ -11,10 +11,10 @@ once, because a few talks are recommended by a large share of all talks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import hot_keys, lookup_join
+from lectern.operators.joins import MIN_HOT_ROWS, hot_keys, lookup_join
 
 
 def graph_edges(pairs: DataFrame, nodes: DataFrame, self_loops: bool = True) -> DataFrame:
@@ -45,29 +45,48 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     return paths.groupBy("id", "candidate").agg(F.count(F.lit(1)).alias("paths"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``id, component``: the smallest node id (as text) of each node's undirected component.
-
-    Minimum-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label, which roughly halves the remaining distance on long chains.
+def _star(edges: DataFrame, total: int, keep: Column) -> DataFrame:
+    """Link each neighbour ``v`` of ``u`` that ``keep`` allows to the smallest node around ``u``."""
+    around = edges.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_rows"))
+    smallest = around.select("u", F.least("u", "_m").alias("_m"))
+    if total > MIN_HOT_ROWS:
+        hot = hot_keys(edges, ["u"], counts=around.select("u", "_rows"), total=total)
+        joined = lookup_join(edges, smallest, ["u"], "inner", hot=hot)
+    else:
+        joined = edges.join(smallest, "u")
+    return (joined.where(keep & (F.col("v") != F.col("_m")))
+            .select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct().checkpoint())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, component``: the smallest node id of each node's undirected component.
+
+    Alternating star contraction: the large-star step links every larger
+    neighbour of a node to the smallest node around it, the small-star step
+    does the same for the smaller neighbours and the node itself. Both keep
+    components intact and pull them towards stars around their smallest node,
+    in a number of rounds that grows with the logarithm of the graph, not with
+    its longest path. The loop ends only when a round changes nothing.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    hot = hot_keys(und, ["src"]).checkpoint()
-    labels = nodes.select("id", F.col("id").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
-        offers = lookup_join(und, labels.withColumnRenamed("id", "src"), ["src"], "inner", hot=hot).select(
-            F.col("dst").alias("id"), "comp")
-        best = offers.unionByName(labels).groupBy("id").agg(F.min("comp").alias("comp"))
-        jumped = best.join(labels.select(F.col("id").alias("comp"), F.col("comp").alias("_via")), "comp", "left")
-        nxt = jumped.select("id", F.least("comp", F.coalesce("_via", "comp")).alias("comp")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("comp", "_old"), "id").where(
-            F.col("comp") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    def fingerprint(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    seen = fingerprint(pairs)
+    while seen[0]:
+        both_ways = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _star(both_ways, 2 * seen[0], F.col("v") > F.col("u"))
+        # Every edge now points from the larger to the smaller node; the pair (u, u) makes a node
+        # one of its own smaller neighbours, so that it is linked to the smallest of them too.
+        own = large.select("u", F.col("u").alias("v")).distinct()
+        pairs = _star(large.unionByName(own), 2 * seen[0], F.lit(True))
+        now = fingerprint(pairs)
+        if now == seen:
             break
-    return labels.select("id", F.col("comp").alias("component"))
+        seen = now
+    return nodes.join(pairs.select(F.col("u").alias("id"), "v"), "id", "left").select(
+        "id", F.coalesce("v", "id").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,

@@ -5,14 +5,15 @@ point at one talk, a third of tag searches ask for one tag, a fifth of
 watch-next lookups ask for one talk. A plain shuffle join sends every row of a
 hot key to one task.
 
-:func:`lookup_join` salts only the hot keys. It first finds them (a partial
-aggregation and a bounded top-k over the big side), spreads the big side's
-rows of each hot key over ``salts`` sub-keys, and copies the lookup row of
-each hot key once per sub-key. Cold keys keep a single sub-key, so the lookup
-side grows by at most ``max_hot_keys * (salts - 1)`` rows. Rows with a null
-key, which can never match, are spread the same way instead of piling up in
-the task that owns the null hash. The result is one ordinary shuffle join on
-``keys + [salt]``.
+:func:`lookup_join` salts only the hot keys. A key is hot when it holds more
+rows than a fair share of one task (all rows divided by ``SHARES`` times the
+number of shuffle partitions), so there are never more than ``SHARES *
+partitions`` hot keys, whatever the data, and that list is what gets
+broadcast. Each hot key is cut into as many sub-keys as it has fair shares;
+its lookup row is copied once per sub-key, which adds at most as many rows
+again. Cold keys keep a single sub-key. Rows with a null key, which can never
+match, are spread instead of piling up in the task that owns the null hash.
+The result is one ordinary shuffle join on ``keys + [salt]``.
 """
 
 from __future__ import annotations
@@ -22,35 +23,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_HOT_KEYS = 256
-DEFAULT_HOT_ROWS = 100_000
-DEFAULT_SALTS = 32
+from lectern.session import shuffle_partitions
 
+#: Fair shares per shuffle partition; more shares split hot keys finer.
+SHARES = 4
+#: A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 100_000
 
-def hot_keys(df: DataFrame, keys: list[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-             min_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_rows`` rows, at most the ``max_hot_keys`` largest.
 
-    Counting is a partial aggregation (one small record per key and map task
-    crosses the shuffle); the top-k keeps at most ``max_hot_keys`` rows per
-    partition, so the result is bounded whatever the data.
-    """
+def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, _rows``: rows per non-null key, by a partial aggregation."""
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= min_rows)
-            .orderBy(F.col("_rows").desc())
-            .limit(max_hot_keys)
-            .select(*keys))
+    return df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int = MIN_HOT_ROWS,
+             counts: DataFrame | None = None, total: int | None = None) -> DataFrame:
+    """``keys, _salts``: keys holding more than a fair share of the rows of ``df`` and into how
+    many sub-keys each is cut.
+
+    ``counts`` may pass ``keys, _rows`` and ``total`` the number of rows when the caller has
+    them already.
+    """
+    counts = counts if counts is not None else key_counts(df, keys)
+    shares = SHARES * shuffle_partitions(df.sparkSession)
+    mean = F.lit(total / shares) if total is not None else counts.agg(F.sum("_rows") / F.lit(shares)).scalar()
+    fair = F.greatest(F.lit(float(min_rows)), mean)
+    return (counts.where(F.col("_rows") > fair)
+            .select(*keys, F.ceil(F.col("_rows") / fair).cast("int").alias("_salts")))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = DEFAULT_HOT_ROWS,
-                salts: int = DEFAULT_SALTS, hot: DataFrame | None = None) -> DataFrame:
+                min_rows: int = MIN_HOT_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``facts`` to ``lookup`` with hot keys salted.
 
     ``lookup`` normally holds one row per key (a dimension); it may hold a few
     (a page of results per key), in which case each hot key's rows are copied
-    ``salts`` times.
+    once per sub-key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys
     never match, as in any equi-join. ``hot`` may pass keys found earlier
@@ -58,15 +67,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     """
     if how not in {"left", "inner", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
-    found = hot if hot is not None else hot_keys(facts, keys, max_hot_keys, min_rows)
-    hot = F.broadcast(found.select(*keys).withColumn("_hot", F.lit(True)))
+    found = hot if hot is not None else hot_keys(facts, keys, min_rows)
+    hot = F.broadcast(found.select(*keys, "_salts"))
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
+    mixed = F.xxhash64(*[F.col(c) for c in facts.columns])
+    partitions = F.lit(shuffle_partitions(facts.sparkSession))
     f = (facts.join(hot, keys, "left")
-         .withColumn("_salt", F.when(F.col("_hot") | any_null, spread).otherwise(F.lit(0)).cast("int"))
-         .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+         .withColumn("_salt", F.pmod(mixed, F.when(any_null, partitions).otherwise(F.coalesce("_salts", F.lit(1))))
+                     .cast("int"))
+         .drop("_salts"))
     lk = (lookup.join(hot, keys, "left")
-          .withColumn("_salt", F.explode(copies))
-          .drop("_hot"))
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+          .drop("_salts"))
     return f.join(lk, [*keys, "_salt"], how).drop("_salt")
