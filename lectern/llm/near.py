@@ -35,6 +35,8 @@ from lectern.operators.joins import lookup_join
 BAND = 1.25
 #: Shingles and documents of a candidate group that one task compares.
 BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 4_000
+#: Copies of one text beyond which their rows are spread over tasks.
+MIN_SPLIT = 1_000
 #: Children of a tree node.
 FANOUT = 8
 
@@ -299,7 +301,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     full = known.where((F.col("size") > 0) & F.col("id").isNotNull())
     equal = full.groupBy("set_a", "set_b", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = lookup_join(full.select("id", "set_a", "set_b", "size"), equal.where(F.col("n") > 1).drop("n"),
-                         ["set_a", "set_b", "size"], "inner").where(
+                         ["set_a", "set_b", "size"], "inner", min_rows=MIN_SPLIT).where(
         F.col("id") != F.col("first")).select("id", "first").distinct().checkpoint()
     # Each holder of a part is tied to the one before it, which connects them all. Holders within a
     # batch are tied already, so a part has at most one row here for each batch of the input.
@@ -319,6 +321,6 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     links = sets.groupBy("group", "block_a", "block_b").applyInArrow(_links(similarity), f"src {kind}, dst {kind}")
     linked = connected_components(members.select("id"), links)
     kept = known.select("id", F.col("size").alias("n_shingles"))
-    return (kept.join(copies, "id", "left").withColumn("_rep", F.coalesce("first", "id"))
-            .join(linked.withColumnsRenamed({"id": "_rep"}), "_rep", "left")
+    kept = kept.join(copies, "id", "left").withColumn("_rep", F.coalesce("first", "id"))
+    return (lookup_join(kept, linked.withColumnRenamed("id", "_rep"), ["_rep"], min_rows=MIN_SPLIT)
             .select("id", "n_shingles", F.coalesce("component", "_rep").alias("component_id")))
