@@ -111,7 +111,8 @@ def _disclosing(near: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
     words = texts.select(F.explode(F.array_distinct(F.transform(
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # Counted before the join: each task sends a common word once, not once per document.
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     values = near.select("value", "id").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     share = F.col("both") / F.col("n_term")
     bits = F.log2(share * F.lit(float(texts.count())) / F.col("n_value"))
