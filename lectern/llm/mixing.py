@@ -91,12 +91,13 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, passe
               .withColumnsRenamed({"source": "_source", "stretch": "_stretch"}))
     queued = rows.join(before, rows["source"].eqNullSafe(before["_source"]) & (rows["stretch"] == before["_stretch"]))
     done = F.col("offset") + _earlier_in("source", "stretch", order=["turn", "id", "row"]) + F.col("size")
+    # Up to the stop, equal spans of virtual time hold about equal numbers of words; later ones grow.
+    late = F.coalesce(F.try_divide("finish", "stop"), F.lit(0.0))
+    span = F.floor(F.when(late <= 1, late).otherwise(1 + F.log(late)) * stretches)
     entries = (queued.withColumn("done", done)
                .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
                .withColumn("finish", (F.col("done") + F.col("round") * F.col("source_size")) / F.col("weight"))
-               # Up to the stop, equal spans of virtual time hold about equal numbers of words.
-               .withColumn("span", F.coalesce(F.floor(F.least(F.lit(2.0), F.try_divide("finish", "stop")) * stretches),
-                                              F.lit(0)))
+               .withColumn("span", span)
                .select("row", "id", "turn", "size", "source_size", "target", "round", "finish", "span"))
     budget = share * (sizes.agg(F.sum("source_size")).first()[0] or 0)
     ahead = F.col("offset") + _earlier_in("span", order=["finish", "turn", "id", "row", "round"])
