@@ -29,7 +29,7 @@ def sample(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, rows
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .where(F.col("id").isNotNull() & F.col("label").isNotNull())
               .orderBy(F.xxhash64("id"), "id", "label").limit(rows))
-    return docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"]).select("id", "label", docs["text"])
+    return docs.select(F.col(id_col).alias("id"), F.col("text")).join(F.broadcast(chosen), "id").select("id", "label", "text")
 
 
 def train_in_one_task(rows: DataFrame, extract: Extract, fit: Callable, model: str) -> list:

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.words import SPACED, hash_words, mix, slices
@@ -263,21 +263,34 @@ def _links(similarity: float):
     return run
 
 
-def _tasks(members: DataFrame) -> DataFrame:
-    """Assign ``id, group, size`` to tasks: columns ``group, block_a, block_b, id``.
+def _blocks() -> Column:
+    """How many blocks the aggregated documents fill."""
+    return F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCS)).cast("int")
 
-    A group within the limits of one task is one block. A larger one is dealt
-    over blocks by id, and every pair of blocks becomes a task, so no pair of
-    documents is missed and no task exceeds two blocks.
+
+def _tasks(members: DataFrame, similarity: float) -> DataFrame:
+    """Assign ``id, group, size`` to tasks: columns ``group, band, block_a, block_b, id``.
+
+    A group within the limits of one task stays together. A larger one is cut
+    by size first, into bands that span the factor within which sets can link,
+    so each set meets its own band and the next. A band that is still too large
+    is dealt over blocks by id, and every pair of its blocks becomes a task: no
+    pair of documents is missed and no task exceeds two blocks.
     """
-    blocks = F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCS)).cast("int")
-    groups = members.groupBy("group").agg(blocks.alias("blocks"))
+    groups = members.groupBy("group").agg(_blocks().alias("all"))
+    # A little wider than that factor, so that rounding cannot put a linked pair two bands apart.
+    own = F.floor(F.log("size") / float(-np.log(similarity * 0.999))).cast("int")
+    near = F.when(F.col("all") > 1, F.array(own - 1, own)).otherwise(F.array(F.lit(0)))
+    banded = lookup_join(members, groups, ["group"], "inner", min_rows=BLOCK_DOCS).withColumn(
+        "band", F.explode(near)).drop("all").checkpoint()
+    blocks = banded.groupBy("group", "band").agg(_blocks().alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (lookup_join(members, groups, ["group"], "inner")
+    return (lookup_join(banded, blocks, ["group", "band"], "inner", min_rows=BLOCK_DOCS)
             .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             # A block is compared with itself wherever it meets another one.
             .where((F.col("mine") != F.col("other")) | (F.col("blocks") == 1))
-            .select("group", F.least("mine", "other").alias("block_a"), F.greatest("mine", "other").alias("block_b"), "id"))
+            .select("group", "band", F.least("mine", "other").alias("block_a"),
+                    F.greatest("mine", "other").alias("block_b"), "id"))
 
 
 def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
@@ -316,9 +329,9 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     nodes = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
     groups = connected_components(nodes, near).withColumnRenamed("component", "group")
     members = groups.join(full.select("id", "size").distinct(), "id").checkpoint()
-    sets = (_tasks(members).join(texts, "id").select("group", "block_a", "block_b", "id", "text")
-            .mapInArrow(_sets(width), f"group {kind}, block_a int, block_b int, id {kind}, set binary"))
-    links = sets.groupBy("group", "block_a", "block_b").applyInArrow(_links(similarity), f"src {kind}, dst {kind}")
+    sets = (_tasks(members, similarity).join(texts, "id").select("group", "band", "block_a", "block_b", "id", "text")
+            .mapInArrow(_sets(width), f"group {kind}, band int, block_a int, block_b int, id {kind}, set binary"))
+    links = sets.groupBy("group", "band", "block_a", "block_b").applyInArrow(_links(similarity), f"src {kind}, dst {kind}")
     linked = connected_components(members.select("id"), links)
     kept = known.select("id", F.col("size").alias("n_shingles"))
     kept = kept.join(copies, "id", "left").withColumn("_rep", F.coalesce("first", "id"))
