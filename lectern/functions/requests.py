@@ -32,8 +32,17 @@ _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def body_variant(body: Column) -> Column:
-    """Parse a body text into a VARIANT; null or empty text is ``{}``, bad JSON gives null."""
-    return F.when(body.isNull() | (body == ""), F.parse_json(F.lit("{}"))).otherwise(F.try_parse_json(body))
+    """Parse a body text into a VARIANT; null or empty text is ``{}``, bad JSON gives null.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the body is parsed as the first element of an array that its own
+    checksum ends: the checksum is only found there if the body is one value.
+    """
+    mark = F.md5(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == mark
+    return F.when(body.isNull() | (body == ""), F.parse_json(F.lit("{}"))).when(
+        whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(v: Column) -> Column:
@@ -50,18 +59,6 @@ def value_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_missing(value: Column) -> Column:
-    """Absent, null, ``""``, numeric zero or ``false``."""
-    kind = value_kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    number = F.try_variant_get(value, "$", "double")
-    return (value.isNull()
-            | (kind == "VOID")
-            | ((kind == "STRING") & (text == ""))
-            | (kind.rlike(_NUMERIC_KIND) & (number == 0))
-            | ((kind == "BOOLEAN") & (text == "false")))
-
-
 def is_structured(value: Column) -> Column:
     kind = value_kind(value)
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
@@ -72,19 +69,6 @@ def scalar_text(value: Column) -> Column:
     return F.when(~is_structured(value), F.try_variant_get(value, "$", "string"))
 
 
-def paging_value(value: Column, default: int) -> tuple[Column, Column]:
-    """``(value, ok)`` for ``page``/``doc_per_page``: absent, null or 0 give ``default``;
-    a positive integer is used; anything else is not ok."""
-    kind = value_kind(value)
-    number = F.try_variant_get(value, "$", "double")
-    as_long = F.try_variant_get(value, "$", "bigint")
-    is_number = kind.rlike(_NUMERIC_KIND)
-    defaulted = value.isNull() | (kind == "VOID") | (is_number & (number == 0))
-    whole = is_number & (number > 0) & (F.floor(number) == number) & as_long.isNotNull()
-    resolved = F.when(defaulted, F.lit(default).cast("bigint")).when(whole, as_long)
-    return resolved, defaulted | whole
-
-
 def field_parts(v: Column, name: str) -> list[Column]:
     """Columns ``_f_<name>`` (kind), ``_t_<name>`` (text), ``_n_<name>`` (number) and
     ``_l_<name>`` (integer) of one field, each evaluated once per row so that the checks
@@ -97,7 +81,7 @@ def field_parts(v: Column, name: str) -> list[Column]:
 
 
 def part_missing(name: str) -> Column:
-    """:func:`is_missing` over the columns of :func:`field_parts` (absent fields have a null kind)."""
+    """Whether a field is absent (null kind), null, ``""``, numeric zero or ``false``."""
     kind, text, number = F.col(f"_f_{name}"), F.col(f"_t_{name}"), F.col(f"_n_{name}")
     return (kind.isNull() | (kind == "VOID") | ((kind == "STRING") & (text == ""))
             | (kind.rlike(_NUMERIC_KIND) & (number == 0)) | ((kind == "BOOLEAN") & (text == "false")))
@@ -114,12 +98,14 @@ def part_text(name: str) -> Column:
 
 
 def part_paging(name: str, default: int) -> tuple[Column, Column]:
-    """:func:`paging_value` over the columns of :func:`field_parts`."""
+    """``(value, ok)`` for ``page``/``doc_per_page``: absent, null or 0 give ``default``; a positive
+    integer is used, one beyond 64 bits as the largest that fits; anything else is not ok."""
     kind, number, whole_value = F.col(f"_f_{name}"), F.col(f"_n_{name}"), F.col(f"_l_{name}")
     is_number = kind.rlike(_NUMERIC_KIND)
     defaulted = kind.isNull() | (kind == "VOID") | (is_number & (number == 0))
-    whole = is_number & (number > 0) & (F.floor(number) == number) & whole_value.isNotNull()
-    resolved = F.when(defaulted, F.lit(default).cast("bigint")).when(whole, whole_value)
+    whole = is_number & (number > 0) & (number % 1 == 0)
+    resolved = F.when(defaulted, F.lit(default).cast("bigint")).when(
+        whole, F.coalesce(whole_value, F.lit(2 ** 63 - 1)))
     return resolved, defaulted | whole
 
 
@@ -129,13 +115,3 @@ def first_error(checks: list[tuple[Column, str]]) -> Column:
     for failed, code in reversed(checks):
         out = F.when(failed, F.lit(code)).otherwise(out)
     return out
-
-
-def field_checks(v: Column, fields: list[str]) -> list[tuple[Column, str]]:
-    """The ordered checks for a body VARIANT and its required ``fields``."""
-    checks: list[tuple[Column, str]] = [(~is_json_object(v), "malformed_json")]
-    for name in fields:
-        value = field(v, name)
-        checks.append((is_missing(value), f"missing_{name}"))
-        checks.append((is_structured(value), f"invalid_{name}"))
-    return checks

@@ -1,18 +1,23 @@
 """Sign-in audit: matching a log of attempts against the account list.
 
-Passwords are compared exactly as opaque text and never leave the join: the
-outcome rows carry the e-mail and a status only.
+Passwords are compared exactly, by a digest of e-mail and password that is made
+as soon as a request is parsed; outcome rows carry the e-mail and a status only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators import requests as rq_ops
 from lectern.operators.joins import lookup_join
 
 
+def _credential(email: Column, password: Column) -> Column:
+    """A digest of an e-mail and its password, so that shuffles and checkpoints never hold the password."""
+    return F.sha2(F.concat_ws(":", F.char_length(email), email, password), 256)
+
+
 def check_logins(requests: DataFrame, accounts: DataFrame, dedupe: bool = True, **join_opts) -> DataFrame:
     """``request_id, received_at, status, error, email`` for every distinct login request.
 
@@ -20,18 +25,17 @@ def check_logins(requests: DataFrame, accounts: DataFrame, dedupe: bool = True,
     otherwise (an unknown user and a wrong password look the same); 500 for a
     malformed body or a missing or invalid field.
     """
-    v = rq_ops.settled(rq_ops.validate(requests, "login", dedupe))
-    ok = v.where(F.col("status") == 200).select("request_id", "received_at", "email", "password")
-    creds = accounts.select(F.col("_id").alias("email"), "password", F.lit(True).alias("_match"))
-    if ok.isStreaming:
+    v = rq_ops.validate(requests, "login", dedupe).select(
+        "request_id", "received_at", "status", "error", "email",
+        # Invalid requests have no key and match nothing.
+        F.when(F.col("status") == 200, _credential(F.col("email"), F.col("password"))).alias("_key"))
+    known = accounts.select(_credential(F.col("_id"), F.col("password")).alias("_key"), F.lit(True).alias("_match"))
+    if v.isStreaming:
         # Within a stream each micro-batch is joined to the static account table.
-        matched = ok.join(creds, ["email", "password"], "left")
+        matched = v.join(known, "_key", "left")
     else:
-        matched = lookup_join(ok, creds, ["email", "password"], "left", **join_opts)
-    graded = matched.select(
-        "request_id", "received_at",
-        F.when(F.col("_match"), F.lit(200)).otherwise(F.lit(404)).alias("status"),
-        F.when(F.col("_match"), F.lit(None).cast("string")).otherwise(F.lit("no_match")).alias("error"),
-        "email")
-    bad = v.where(F.col("status") == 500).select("request_id", "received_at", "status", "error", "email")
-    return graded.unionByName(bad)
+        matched = lookup_join(v, known, ["_key"], "left", **join_opts)
+    refused = (F.col("status") == 200) & F.col("_match").isNull()
+    return matched.select(
+        "request_id", "received_at", F.when(refused, F.lit(404)).otherwise(F.col("status")).alias("status"),
+        F.when(refused, F.lit("no_match")).otherwise(F.col("error")).alias("error"), "email")

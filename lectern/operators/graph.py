@@ -89,11 +89,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "id", F.coalesce("v", "id").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """``id, rank``: the PageRank fixed point with dangling mass spread evenly over all nodes.
 
-    Stops when no rank changes by more than ``tol`` relative to its value.
+    Stops when no rank changes by more than ``tol`` relative to its value, which damping below 1 guarantees.
     Per round the driver reads two numbers (dangling mass, largest change).
     """
     n = nodes.count()
@@ -103,7 +102,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = (nodes.select("id").join(outdeg.withColumnRenamed("src", "id"), "id", "left")
              .select("id", F.lit(1.0 / n).alias("rank"), F.coalesce("_deg", F.lit(0)).alias("_deg"))).checkpoint()
     dangling = ranks.where(F.col("_deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         share = ranks.where(F.col("_deg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("_deg")).alias("_c"))
         contrib = lookup_join(e, share, ["src"], "inner", hot=hot).groupBy("dst").agg(F.sum("_c").alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -119,7 +118,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "rank")
 
 
-def shortest_path_counts(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def shortest_path_counts(edges: DataFrame, start: str) -> DataFrame:
     """``id, hops, paths`` for every node reachable from ``start`` along directed edges:
     breadth-first search that carries the number of distinct shortest paths."""
     spark = edges.sparkSession
@@ -128,7 +127,7 @@ def shortest_path_counts(edges: DataFrame, start: str, max_rounds: int = 10_000)
     frontier = spark.createDataFrame([(start, 1)], "src string, paths bigint")
     seen = spark.createDataFrame([(start, 0, 1)], "id string, hops int, paths bigint").checkpoint()
     hops = 0
-    for _ in range(max_rounds):
+    while True:
         hops += 1
         reached = (lookup_join(e, frontier, ["src"], "inner", hot=hot)
                    .groupBy(F.col("dst").alias("id")).agg(F.sum("paths").alias("paths")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions import requests as rq
+from lectern.session import REPEATED_KEYS
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -53,6 +54,7 @@ def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = Tr
     """
     # Copies of a request share its endpoint, so filtering first shrinks the
     # deduplication shuffle without changing which requests remain.
+    requests.sparkSession.conf.set(REPEATED_KEYS, "true")
     df = requests if endpoint is None else requests.where(F.col("endpoint") == endpoint)
     df = distinct_requests(df) if dedupe else df
     names = _fields_of(endpoint)

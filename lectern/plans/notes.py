@@ -30,8 +30,10 @@ class NoteStore:
         try:
             df = self.spark.read.schema("_id string, id_video string, testo string, batch string").parquet(
                 f"{self.root}/batches")
-        except AnalysisException:  # no batch applied yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no batch applied yet
         if exclude is not None:
             df = df.where(F.col("batch") != exclude)
         return df.drop("batch")

@@ -14,8 +14,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoint files go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: A JSON object may repeat a key; the last value counts, as in the services that read the same bodies.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def builder(master: str | None = None, app_name: str = "lectern", **conf: str) -> SparkSession.Builder:
     """A session builder carrying :data:`RECOMMENDED_CONF` plus ``conf``."""

@@ -56,6 +56,13 @@ BODIES = [
     (19, "get_all_tags", "null", "malformed_json"),
     (20, "get_all_tags", "", None),
     (21, "get_talks_by_tag", '{"tag": "x", "page": 2.0}', None),
+    (22, "get_talks_by_tag", '{"tag": "x"} junk', "malformed_json"),
+    (23, "get_talks_by_tag", '{"tag": "x"}}', "malformed_json"),
+    (24, "get_talks_by_tag", '{"tag": "x"}{"tag": "y"}', "malformed_json"),
+    (25, "get_talks_by_tag", '{"tag": "x"},"y"] ', "malformed_json"),
+    (26, "get_talks_by_tag", '{"tag": "x", "tag": ""}', "missing_tag"),
+    (27, "get_talks_by_tag", ' {"tag": "", "tag": "x"}\n', None),
+    (28, "get_talks_by_tag", '{"tag": "x", "page": 99999999999999999999}', None),
 ]
 
 

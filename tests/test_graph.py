@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from lectern.operators.graph import connected_components
 from lectern.plans import graph
 
 
@@ -95,3 +96,11 @@ def test_reciprocal_and_degrees(spark, odd_dir, odd_graph):
     deg = {r.id: r for r in graph.recommendation_degrees(spark, odd_dir).collect()}
     assert set(deg) == set(nodes)
     assert all(r.out_degree >= 0 and r.in_degree >= 0 for r in deg.values())
+
+
+def test_components_of_long_paths(spark):
+    rows = [(f"{p}{i:04d}", f"{p}{i + 1:04d}") for p, n in (("a", 30), ("b", 300), ("c", 1000)) for i in range(n - 1)]
+    edges = spark.createDataFrame([(b, a) for a, b in rows], "src string, dst string")
+    nodes = edges.select("src").union(edges.select("dst")).distinct().withColumnRenamed("src", "id")
+    sizes = connected_components(nodes, edges).groupBy("component").count().collect()
+    assert sorted(map(tuple, sizes)) == [("a0000", 30), ("b0000", 300), ("c0000", 1000)]

@@ -19,7 +19,7 @@ def test_lookup_join_equals_plain_join(spark):
     facts = _facts(spark)
     lookup = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k2", "two")], "k string, v string")
     for how in ["left", "inner", "left_semi", "left_anti"]:
-        salted = lookup_join(facts, lookup, ["k"], how, min_rows=100, salts=5)
+        salted = lookup_join(facts, lookup, ["k"], how, min_rows=100)
         plain = facts.join(lookup, ["k"], how)
         assert rows_of_spark(salted.select(*plain.columns)) == rows_of_spark(plain), how
 
@@ -27,7 +27,7 @@ def test_lookup_join_equals_plain_join(spark):
 def test_lookup_join_with_several_rows_per_hot_key(spark):
     facts = _facts(spark)
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3)], "k string, p int")
-    salted = lookup_join(facts, lookup, ["k"], "inner", min_rows=100, salts=4)
+    salted = lookup_join(facts, lookup, ["k"], "inner", min_rows=100)
     assert rows_of_spark(salted) == rows_of_spark(facts.join(lookup, ["k"]))
 
 
