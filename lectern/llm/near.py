@@ -35,6 +35,8 @@ from lectern.operators.joins import lookup_join
 BAND = 1.25
 #: Shingles and documents of a candidate group that one task compares.
 BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 4_000
+#: Texts sampled for common shingles, and how many of them share a common one.
+SAMPLE_TEXTS, SHARED_BY = 20_000, 5
 #: Copies of one text beyond which their rows are spread over tasks.
 MIN_SPLIT = 1_000
 #: Children of a tree node.
@@ -67,50 +69,85 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
         yield at, shingles[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
-def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float,
+                common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``owners, keys``: hashed parts of each set such that two sets that link share a key.
 
     Sets of sizes a <= b link only if they differ in at most ``d = (a + b) *
     (1 - s) / (1 + s)`` shingles. Cut into ``d + 3`` parts, at least three
     parts are then equal. Empty parts give no key, because many sets share
     them, unless a set has three of them or more.
+
+    Passages that many documents quote would tie these together, so ``common``
+    shingles (sorted) are left out; what remains of two linked sets still
+    differs in at most ``d``. Sets that are mostly common shingles use all of
+    theirs. A set near that limit gives both kinds of keys: two linked sets
+    are never more than ``d`` apart, so they have one kind in common.
     """
     sizes = np.diff(bounds)
-    filled = np.flatnonzero(sizes)
+    rare = np.ones(len(sets), bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, sets), len(common) - 1)] != sets
+    rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds]
+    rare_sizes = np.diff(rare_bounds)
     low = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND)).astype(np.int64)
     # A set meets larger ones in its own band, and smaller ones in the bands that their sizes fall in.
     least = np.floor(np.log(np.maximum(sizes * similarity * (1 - 1e-9), 1)) / np.log(BAND)).astype(np.int64)
-    owners, keys = [], []
+    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for back in range(int((low - least).max(initial=0)) + 1):
-        mine = filled[(low - back >= least)[filled]]
+        mine = np.flatnonzero((sizes > 0) & (low - back >= least))
         band = low[mine] - back
         top = np.ceil(BAND ** (band + 1) + 1e-9)
         allowed = np.floor((top + top / similarity) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
         # Sets that may not differ at all are equal, and equal sets are found by their fingerprints.
-        mine, band, parts = mine[allowed > 0], band[allowed > 0], allowed[allowed > 0] + 3
-        if not len(mine):
-            continue
-        n = sizes[mine]
-        rows = np.repeat(bounds[mine] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        owner, cut = np.repeat(np.arange(len(mine)), n), np.repeat(parts, n).astype(np.uint64)
-        part = ((sets[rows] >> np.uint64(32)) * cut) >> np.uint64(32)
-        heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-        content = np.add.reduceat(mix(sets[rows]), heads)
-        owner, part = owner[heads], part[heads]
-        gaps = parts - np.bincount(owner, minlength=len(mine))
-        for i in np.flatnonzero(gaps >= 3):
-            missing = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[owner == i])
-            owner = np.concatenate([owner, np.full(len(missing), i)])
-            part, content = np.concatenate([part, missing]), np.concatenate([content, np.zeros(len(missing), np.uint64)])
-        where = band[owner].astype(np.uint64) * np.uint64(1 << 32) + part
-        owners.append(mine[owner])
-        keys.append(mix(content + mix(where)))
-    if not owners:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        some, half = allowed > 0, top / 2
+        for kind, uses, values, starts in (
+                (0, some & (rare_sizes[mine] >= half), sets[rare], rare_bounds),
+                (1, some & (rare_sizes[mine] < half + allowed), sets, bounds)):
+            owner, key = _part_keys(values, starts, mine[uses], allowed[uses] + 3, 2 * band[uses] + kind)
+            owners.append(owner)
+            keys.append(key)
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _profiles(width: int, similarity: float):
+def _part_keys(sets: np.ndarray, bounds: np.ndarray, mine: np.ndarray, parts: np.ndarray,
+               scheme: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the sets ``mine`` into ``parts`` by hash value; keys are equal where scheme, part and content are."""
+    n = np.diff(bounds)[mine]
+    if not n.sum():
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    rows = np.repeat(bounds[mine] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+    owner, cut = np.repeat(np.arange(len(mine)), n), np.repeat(parts, n).astype(np.uint64)
+    part = ((sets[rows] >> np.uint64(32)) * cut) >> np.uint64(32)
+    heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
+    content = np.add.reduceat(mix(sets[rows]), heads)
+    owner, part = owner[heads], part[heads]
+    gaps = parts - np.bincount(owner, minlength=len(mine))
+    extra = [np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[owner == i]) for i in np.flatnonzero(gaps >= 3)]
+    if extra:
+        owner = np.concatenate([owner, np.repeat(np.flatnonzero(gaps >= 3), [len(e) for e in extra])])
+        part = np.concatenate([part, *extra])
+        content = np.concatenate([content, np.zeros(len(part) - len(content), np.uint64)])
+    return mine[owner], mix(content + mix(scheme[owner].astype(np.uint64) * np.uint64(1 << 32) + part))
+
+
+def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Shingles that several different texts of a bounded sample share, sorted.
+
+    They only make the search faster: links do not depend on them.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sets, _ in shingle_sets(batch.column(0), width):
+                yield pa.RecordBatch.from_arrays([pa.array(sets.view(np.int64))], names=["shingle"])
+
+    every = max(1, texts.count() // SAMPLE_TEXTS)
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text").distinct()
+    shared = chosen.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= SHARED_BY)
+    return np.sort(np.array([r[0] for r in shared.select("shingle").collect()], np.int64).view(np.uint64))
+
+
+def _profiles(width: int, similarity: float, common: np.ndarray):
     """Batches of ``id, text`` to ``id, size, set_a, set_b, parts, peers``.
 
     Within a batch only the first document of a part reports it; the others
@@ -129,7 +166,7 @@ def _profiles(width: int, similarity: float):
                     rows = np.array(full) + at
                     marks[0, rows] = mix(np.add.reduceat(mix(sets), bounds[full]))
                     marks[1, rows] = mix(np.bitwise_xor.reduceat(mix(sets + np.uint64(99)), bounds[full]))
-                    owner, key = equal_parts(sets, bounds, similarity)
+                    owner, key = equal_parts(sets, bounds, similarity, common)
                     owners.append(owner + at)
                     keys.append(key)
             marks[:, ~known] = 0
@@ -309,7 +346,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     known = texts.mapInArrow(
-        _profiles(width, similarity),
+        _profiles(width, similarity, _common_shingles(texts, width)),
         f"id {kind}, size long, set_a long, set_b long, parts array<long>, peers array<{kind}>").checkpoint()
     full = known.where((F.col("size") > 0) & F.col("id").isNotNull())
     equal = full.groupBy("set_a", "set_b", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
