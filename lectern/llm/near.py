@@ -35,8 +35,8 @@ from lectern.operators.joins import lookup_join
 BAND = 1.25
 #: Shingles and documents of a candidate group that one task compares.
 BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 4_000
-#: Texts sampled for common shingles, and how many of them share a common one.
-SAMPLE_TEXTS, SHARED_BY = 20_000, 5
+#: Texts sampled for common shingles, and how many of them share a common shingle at least.
+SAMPLE_TEXTS, SHARED_BY = 20_000, 2
 #: Copies of one text beyond which their rows are spread over tasks.
 MIN_SPLIT = 1_000
 #: Children of a tree node.
