@@ -20,7 +20,9 @@ task are cut into blocks; see :func:`_tasks`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +69,34 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
         yield at, shingles[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
+@cache
+def parts_of_band(band: int, similarity: float) -> tuple[int, int]:
+    """``parts, spare`` for sets that meet in a size band: into how many parts they are cut, and how
+    many of those are equal at least in two sets that link.
+
+    There are enough spare parts that hardly any set leaves that many empty, so
+    linked sets have a filled part in common. Sets too small for that give ``0, 0``.
+    """
+    low, top = BAND ** band, math.ceil(BAND ** (band + 1) + 1e-9)
+    differ = math.floor((top + top / similarity) * (1 - similarity) / (1 + similarity) + 1e-9)
+    for spare in range(3, differ // 2 + 1):
+        parts = differ + spare
+        empty = math.exp(-low / parts)
+        spread = math.sqrt(parts * (empty - (1 + low / parts) * empty ** 2))
+        if spare > parts * empty + 4 * spread:
+            return parts, spare
+    return 0, 0
+
+
 def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """``owners, keys``: hashed parts of each set such that two sets that link share a key.
 
     Sets of sizes a <= b link only if they differ in at most ``d = (a + b) *
-    (1 - s) / (1 + s)`` shingles. Cut into ``d + 3`` parts, at least three
-    parts are then equal. Empty parts give no key, because many sets share
-    them, unless a set has three of them or more.
+    (1 - s) / (1 + s)`` shingles. Cut into ``d + k`` parts by hash value, at
+    least ``k`` parts are then equal. Empty parts give no key, because
+    unrelated sets share them, unless a set has ``k`` of them or more. Small
+    sets give their smallest shingles instead: two sets that link share one of
+    the ``n - s * n + 1`` smallest of each.
     """
     sizes = np.diff(bounds)
     filled = np.flatnonzero(sizes)
@@ -84,12 +107,18 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
     for back in range(int((low - least).max(initial=0)) + 1):
         mine = filled[(low - back >= least)[filled]]
         band = low[mine] - back
-        top = np.ceil(BAND ** (band + 1) + 1e-9)
-        allowed = np.floor((top + top / similarity) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
-        # Sets that may not differ at all are equal, and equal sets are found by their fingerprints.
-        mine, band, parts = mine[allowed > 0], band[allowed > 0], allowed[allowed > 0] + 3
+        cuts = np.array([parts_of_band(int(i), similarity) for i in range(int(band.max(initial=0)) + 1)])[band]
+        small = mine[cuts[:, 0] == 0]
+        if len(small):
+            n = sizes[small]
+            n = n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1
+            rows = np.repeat(bounds[small] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            owners.append(np.repeat(small, n))
+            keys.append(mix(sets[rows] + mix(np.repeat(band[cuts[:, 0] == 0], n).astype(np.uint64))))
+        mine, band, cuts = mine[cuts[:, 0] > 0], band[cuts[:, 0] > 0], cuts[cuts[:, 0] > 0]
         if not len(mine):
             continue
+        parts, spare = cuts.T
         n = sizes[mine]
         rows = np.repeat(bounds[mine] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         owner, cut = np.repeat(np.arange(len(mine)), n), np.repeat(parts, n).astype(np.uint64)
@@ -98,7 +127,7 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
         content = np.add.reduceat(mix(sets[rows]), heads)
         owner, part = owner[heads], part[heads]
         gaps = parts - np.bincount(owner, minlength=len(mine))
-        for i in np.flatnonzero(gaps >= 3):
+        for i in np.flatnonzero(gaps >= spare):
             missing = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[owner == i])
             owner = np.concatenate([owner, np.full(len(missing), i)])
             part, content = np.concatenate([part, missing]), np.concatenate([content, np.zeros(len(missing), np.uint64)])
@@ -110,54 +139,62 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _profiles(width: int, similarity: float):
-    """Batches of ``id, text`` to ``id, size, set_a, set_b, parts, peers``.
+def _fingerprints(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets that are not empty, and two independent 64-bit fingerprints of each."""
+    full = np.flatnonzero(np.diff(bounds))
+    if not len(full):
+        return full, np.zeros((2, 0), np.uint64)
+    return full, np.stack([mix(np.add.reduceat(mix(sets), bounds[full])),
+                           mix(np.bitwise_xor.reduceat(mix(sets + np.uint64(99)), bounds[full]))])
+
+
+def _profiles(width: int):
+    """Batches of ``id, text`` to ``id, size, set_a, set_b``: the size and fingerprints of each set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, marks = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows), np.uint64)
+            for at, sets, bounds in shingle_sets(batch.column(1), width):
+                sizes[at:at + len(bounds) - 1] = np.diff(bounds)
+                full, prints = _fingerprints(sets, bounds)
+                marks[:, full + at] = prints
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes), pa.array(marks[0].view(np.int64)), pa.array(marks[1].view(np.int64))],
+                names=["id", "size", "set_a", "set_b"])
+    return run
+
+
+def _parts(width: int, similarity: float):
+    """Batches of ``id, text`` to ``id, part``: documents whose sets may link are connected by equal parts.
 
-    Within a batch only the first document of a part reports it; the others
-    name that document as a peer. Copies thus combine before the shuffle.
+    Within a batch only the first document of a part reports it. Each other one
+    is tied to that document by a part of their own, however many they share,
+    so copies combine before the shuffle and a common part stays rare in it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n = batch.column(0), batch.num_rows
-            known = ids.is_valid().to_numpy(zero_copy_only=False)
-            sizes, marks = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
-            owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            ids = batch.column(0)
+            owners, keys, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], np.zeros(batch.num_rows, np.uint64)
             for at, sets, bounds in shingle_sets(batch.column(1), width):
-                own = np.diff(bounds)
-                sizes[at:at + len(own)] = own
-                if full := np.flatnonzero(own).tolist():
-                    rows = np.array(full) + at
-                    marks[0, rows] = mix(np.add.reduceat(mix(sets), bounds[full]))
-                    marks[1, rows] = mix(np.bitwise_xor.reduceat(mix(sets + np.uint64(99)), bounds[full]))
-                    owner, key = equal_parts(sets, bounds, similarity)
-                    owners.append(owner + at)
-                    keys.append(key)
-            marks[:, ~known] = 0
+                full, prints = _fingerprints(sets, bounds)
+                marks[full + at] = prints[0] ^ mix(prints[1])
+                owner, key = equal_parts(sets, bounds, similarity)
+                owners.append(owner + at)
+                keys.append(key)
             owners, keys = np.concatenate(owners), np.concatenate(keys)
-            _, first, copy = np.unique(marks[0] ^ mix(marks[1]), return_index=True, return_inverse=True)
-            lead = known[owners] & (first[copy[owners]] == owners)
+            _, first, copy = np.unique(marks, return_index=True, return_inverse=True)
+            lead = first[copy[owners]] == owners
             owners, keys = owners[lead], keys[lead]
             _, first, same = np.unique(keys, return_index=True, return_inverse=True)
             reports = first[same] == np.arange(len(keys))
+            others, firsts = owners[~reports], owners[first[same]][~reports]
+            _, one = np.unique(np.stack([others, firsts]), axis=1, return_index=True)
+            tie = mix(keys[~reports][one] + mix(others[one].astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes), pa.array(marks[0].view(np.int64)), pa.array(marks[1].view(np.int64)),
-                 _lists(owners[reports], pa.array(keys[reports].view(np.int64)), n),
-                 _lists(*_peers(owners[~reports], owners[first[same]][~reports], ids), n)],
-                names=["id", "size", "set_a", "set_b", "parts", "peers"])
+                [ids.take(pa.array(np.concatenate([owners[reports], others[one], firsts[one]]))),
+                 pa.array(np.concatenate([keys[reports], tie, tie]).view(np.int64))], names=["id", "part"])
     return run
 
 
-def _peers(owners: np.ndarray, holders: np.ndarray, ids: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    pairs = np.unique(np.stack([owners, holders]), axis=1)
-    return pairs[0], ids.take(pa.array(pairs[1]))
-
-
-def _lists(owners: np.ndarray, values: pa.Array, n: int) -> pa.Array:
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), values.take(pa.array(order)))
-
-
 class _Forest:
     """Which documents are connected so far (union-find with all labels kept flat)."""
 
@@ -242,21 +279,12 @@ def tree_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int
     return links
 
 
-def _sets(width: int):
-    """Batches of ``task columns..., id, text`` with the text replaced by its shingle set in bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, sets, bounds in shingle_sets(batch.column("text"), width):
-                part = batch.slice(at, len(bounds) - 1)
-                data = pa.array([sets[i:j].tobytes() for i, j in zip(bounds, bounds[1:], strict=False)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], data], names=[*part.schema.names[:-1], "set"])
-    return run
-
-
-def _links(similarity: float):
+def _links(width: int, similarity: float):
+    """``group..., id, text`` of one task to ``src, dst``: links between its documents."""
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("id")
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("set")]
+        ids, sets = table.column("id"), []
+        for _, shingles, bounds in shingle_sets(table.column("text").cast(pa.large_string()).combine_chunks(), width):
+            sets += [shingles[i:j] for i, j in zip(bounds, bounds[1:], strict=False)]
         links = tree_links(sets, similarity) if len(sets) > 1 else []
         a, b = (pa.array([p[k] for p in links], pa.int64()) for k in (0, 1))
         return pa.table({"src": ids.take(a), "dst": ids.take(b)})
@@ -308,20 +336,17 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    known = texts.mapInArrow(
-        _profiles(width, similarity),
-        f"id {kind}, size long, set_a long, set_b long, parts array<long>, peers array<{kind}>").checkpoint()
+    known = texts.mapInArrow(_profiles(width), f"id {kind}, size long, set_a long, set_b long").checkpoint()
     full = known.where((F.col("size") > 0) & F.col("id").isNotNull())
     equal = full.groupBy("set_a", "set_b", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = lookup_join(full.select("id", "set_a", "set_b", "size"), equal.where(F.col("n") > 1).drop("n"),
                          ["set_a", "set_b", "size"], "inner", min_rows=MIN_SPLIT).where(
         F.col("id") != F.col("first")).select("id", "first").distinct().checkpoint()
-    # Each holder of a part is tied to the one before it, which connects them all. Holders within a
-    # batch are tied already, so a part has at most one row here for each batch of the input.
-    holders = Window.partitionBy("part").orderBy("id")
-    chain = (full.select("id", F.explode("parts").alias("part"))
-             .select(F.col("id").alias("src"), F.lag("id").over(holders).alias("dst")).where(F.col("dst").isNotNull()))
-    near = chain.unionByName(full.select(F.col("id").alias("src"), F.explode("peers").alias("dst"))).distinct()
+    # Each holder of a part is tied to the one before it, which connects them all. Shingles are
+    # computed anew here, because stored parts would take as much space as the texts.
+    parts = texts.where(F.col("id").isNotNull()).mapInArrow(_parts(width, similarity), f"id {kind}, part long")
+    near = parts.select(F.col("id").alias("src"), F.lag("id").over(Window.partitionBy("part").orderBy("id")).alias("dst")).where(
+        F.col("dst").isNotNull()).distinct()
     for end in ("src", "dst"):
         near = (near.join(copies.withColumnsRenamed({"id": end, "first": "_first"}), end, "left")
                 .withColumn(end, F.coalesce("_first", end)).drop("_first"))
@@ -329,9 +354,10 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     nodes = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
     groups = connected_components(nodes, near).withColumnRenamed("component", "group")
     members = groups.join(full.select("id", "size").distinct(), "id").checkpoint()
-    sets = (_tasks(members, similarity).join(texts, "id").select("group", "band", "block_a", "block_b", "id", "text")
-            .mapInArrow(_sets(width), f"group {kind}, band int, block_a int, block_b int, id {kind}, set binary"))
-    links = sets.groupBy("group", "band", "block_a", "block_b").applyInArrow(_links(similarity), f"src {kind}, dst {kind}")
+    # Texts travel instead of their shingles, which take three times the space.
+    tasks = _tasks(members, similarity).join(texts, "id").select("group", "band", "block_a", "block_b", "id", "text")
+    links = tasks.groupBy("group", "band", "block_a", "block_b").applyInArrow(
+        _links(width, similarity), f"src {kind}, dst {kind}")
     linked = connected_components(members.select("id"), links)
     kept = known.select("id", F.col("size").alias("n_shingles"))
     kept = kept.join(copies, "id", "left").withColumn("_rep", F.coalesce("first", "id"))
