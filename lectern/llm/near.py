@@ -212,7 +212,8 @@ def tree_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int
     with itself.
     """
     sizes = np.array([len(s) for s in sets])
-    order = np.lexsort([sizes, [s[0] for s in sets]])  # similar sets mostly share their smallest hash
+    # Sets of like size lie together, so nodes have narrow ranges; similar sets mostly share their smallest hash.
+    order = np.lexsort([sizes, [s[0] for s in sets], np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND))])
     width = 1 << int(np.clip(np.ceil(np.log2(32 * np.median(sizes))), 9, 16))
     bitmaps = np.zeros((len(sets), width), bool)
     for row, i in enumerate(order):
@@ -226,20 +227,28 @@ def tree_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int
         levels.append((np.bitwise_or.reduceat(bits, heads), np.minimum.reduceat(low, heads),
                        np.maximum.reduceat(high, heads), np.maximum.reduceat(hidden, heads)))
     share = similarity / (1 + similarity)
+    head = width // 64 // 4
+    rest = [np.bitwise_count(level[0][:, head:]).sum(1, dtype=np.int64) for level in levels]
+
+    def overlap(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        most, step = np.empty(len(a), np.int64), max(1, (1 << 18) // bits.shape[1])
+        for i in range(0, len(a), step):
+            most[i:i + step] = np.bitwise_count(bits[a[i:i + step]] & bits[b[i:i + step]]).sum(1, dtype=np.int64)
+        return most
 
     def possible(level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         bits, low, high, hidden = levels[level]
         need = share * (low[a] + low[b]) - 1e-6
         fits = (np.minimum(high[a], high[b]) >= need) & (high[a] >= similarity * low[b] - 1e-6) & (
             high[b] >= similarity * low[a] - 1e-6)
-        a, b, need = a[fits], b[fits], need[fits]
-        most = np.empty(len(a), np.int64)
-        step = max(1, (1 << 22) // bits.shape[1])
-        for i in range(0, len(a), step):
-            both = np.bitwise_count(bits[a[i:i + step]] & bits[b[i:i + step]])
-            most[i:i + step] = both.sum(1, dtype=np.int64)
         # Shingles that share a bit with another one of their own set are not seen in its bitmap.
-        fits[fits] = most + np.minimum(hidden[a], hidden[b]) >= need
+        need = need - np.minimum(hidden[a], hidden[b])
+        # Most pairs fail on the first quarter of their bitmaps, even if all the rest were shared.
+        kept = np.flatnonzero(fits)
+        kept = kept[overlap(bits[:, :head], a[kept], b[kept]) + np.minimum(rest[level][a[kept]], rest[level][b[kept]]) >= need[kept]]
+        kept = kept[overlap(bits, a[kept], b[kept]) >= need[kept]]
+        fits = np.zeros(len(a), bool)
+        fits[kept] = True
         return fits
 
     forest, links = _Forest(len(sets)), []
