@@ -58,6 +58,15 @@ def _star(edges: DataFrame, total: int, keep: Column) -> DataFrame:
             .select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct().checkpoint())
 
 
+def _progress(pairs: DataFrame) -> tuple[int, int]:
+    """The number of ``pairs``, and of nodes that keep them from being stars: those that point to
+    several nodes, or both point to a node and are pointed to."""
+    ends = pairs.select("u", F.lit(1).alias("_out")).union(pairs.select("v", F.lit(0)))
+    nodes = ends.groupBy("u").agg(F.sum("_out").alias("_out"), F.min("_out").alias("_least"))
+    return tuple(nodes.agg(F.coalesce(F.sum("_out"), F.lit(0)),
+                           F.count_if((F.col("_out") > 1) | ((F.col("_out") == 1) & (F.col("_least") == 0)))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest node id of each node's undirected component.
 
@@ -66,25 +75,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     does the same for the smaller neighbours and the node itself. Both keep
     components intact and pull them towards stars around their smallest node,
     in a number of rounds that grows with the logarithm of the graph, not with
-    its longest path. The loop ends only when a round changes nothing.
+    its longest path. The loop ends only when every component is such a star.
     """
-    def fingerprint(e: DataFrame) -> tuple:
-        return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
-
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
-    seen = fingerprint(pairs)
-    while seen[0]:
+    total, unfinished = _progress(pairs)
+    while unfinished:
         both_ways = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _star(both_ways, 2 * seen[0], F.col("v") > F.col("u"))
+        large = _star(both_ways, 2 * total, F.col("v") > F.col("u"))
         # Every edge now points from the larger to the smaller node; the pair (u, u) makes a node
         # one of its own smaller neighbours, so that it is linked to the smallest of them too.
         own = large.select("u", F.col("u").alias("v")).distinct()
-        pairs = _star(large.unionByName(own), 2 * seen[0], F.lit(True))
-        now = fingerprint(pairs)
-        if now == seen:
-            break
-        seen = now
+        pairs = _star(large.unionByName(own), 2 * total, F.lit(True))
+        total, unfinished = _progress(pairs)
     return nodes.join(pairs.select(F.col("u").alias("id"), "v"), "id", "left").select(
         "id", F.coalesce("v", "id").alias("component"))
 
