@@ -1,9 +1,9 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped to a list of lines (text blocks). The lengths of their own
-text, without links and page furniture, are summed over a sliding window. The
-article starts where these sums surge and ends where they dive to nothing;
-all text in between that is not furniture is kept, however short.
+Markup is stripped to a list of lines (text blocks), and page furniture is left
+out. The lengths of the text outside links are summed over a sliding window. The
+article starts where these sums first surge and ends where they dive to nothing
+and no surge follows; all text in between is kept, however short.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Lines in a window.
-WINDOW = 3
+#: Lines in a window, and the part of the page's largest window sum that makes a surge.
+WINDOW, SURGE = 3, 0.1
 
 
 class _Lines:
@@ -83,21 +82,30 @@ class _Lines:
             self.parts, self.linked = [], 0
 
 
+def _stretches(sizes: list[int]) -> list[tuple[int, int, int]]:
+    """``first, last, peak`` of each stretch of text between dives: its lines and its largest window sum."""
+    found: list[tuple[int, int, int]] = []
+    for i, size in enumerate(sizes):
+        if size:
+            first, last, peak = found[-1] if found else (i, i, 0)
+            if i - last > WINDOW:  # a whole window without text lies between
+                first, peak = i, 0
+            elif found:
+                found.pop()
+            found.append((first, i, max(peak, sum(sizes[max(first, i - WINDOW + 1):i + 1]))))
+    return found
+
+
 def main_text(html: str) -> str:
     """The article of a page: character references decoded, white space collapsed, blocks joined by a space."""
-    lines = _Lines(html).lines
-    marked = any(inside and not stripped for _, _, stripped, inside in lines)
-    own = [not stripped and (inside or not marked) for _, _, stripped, inside in lines]
+    lines = [line for line in _Lines(html).lines if not line[2]]
+    marked = any(inside for *_, inside in lines)
+    lines = [line for line in lines if line[3] or not marked]
     # Inside a marked article links are text as well.
-    sizes = np.array([(len(text) if marked else size) * mine for (text, size, *_), mine in zip(lines, own, strict=True)])
-    if not sizes.any():
-        return ""
-    sums = np.convolve(sizes, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and those after it
-    peak, full = int(sums.argmax()), np.flatnonzero(sizes)
-    if not marked:
-        quiet = np.flatnonzero(sums == 0)
-        full = full[(full > quiet[quiet < peak].max(initial=-1)) & (full < quiet[quiet > peak].min(initial=len(lines)))]
-    return " ".join(lines[i][0] for i in range(full[0], full[-1] + 1) if own[i])
+    stretches = _stretches([len(text) if marked else size for text, size, *_ in lines])
+    least = max((peak for *_, peak in stretches), default=0) * SURGE
+    surges = [(first, last) for first, last, peak in stretches if peak >= least]
+    return " ".join(text for text, *_ in lines[surges[0][0]:surges[-1][1] + 1]) if surges else ""
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
