@@ -3,7 +3,8 @@
 Markup is stripped to a list of lines (text blocks), and page furniture is left
 out. The lengths of the text outside links are summed over a sliding window. The
 article starts where these sums first surge and ends where they dive to nothing
-and no surge follows; all text in between is kept, however short.
+and no surge follows; all text in between is kept, however short. Lines inside
+an article or main element weigh more if it holds most of the text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Lines in a window, and the part of the page's largest window sum that makes a surge.
 WINDOW, SURGE = 3, 0.1
+#: How much more a line counts inside the article or main element that holds most of the text.
+WEIGHT = 4
 
 
 class _Lines:
@@ -82,13 +85,16 @@ class _Lines:
             self.parts, self.linked = [], 0
 
 
-def _stretches(sizes: list[int]) -> list[tuple[int, int, int]]:
-    """``first, last, peak`` of each stretch of text between dives: its lines and its largest window sum."""
+def _stretches(sizes: list[int], inside: list[bool]) -> list[tuple[int, int, int]]:
+    """``first, last, peak`` of each stretch of text: its lines and its largest window sum.
+
+    A stretch ends at a dive, and where an article element begins or ends.
+    """
     found: list[tuple[int, int, int]] = []
     for i, size in enumerate(sizes):
         if size:
             first, last, peak = found[-1] if found else (i, i, 0)
-            if i - last > WINDOW:  # a whole window without text lies between
+            if i - last > WINDOW or inside[i] != inside[last]:  # a whole window without text is a dive
                 first, peak = i, 0
             elif found:
                 found.pop()
@@ -99,10 +105,12 @@ def _stretches(sizes: list[int]) -> list[tuple[int, int, int]]:
 def main_text(html: str) -> str:
     """The article of a page: character references decoded, white space collapsed, blocks joined by a space."""
     lines = [line for line in _Lines(html).lines if not line[2]]
-    marked = any(inside for *_, inside in lines)
-    lines = [line for line in lines if line[3] or not marked]
+    # Article elements that hold less than half of the text are teasers or cards, and count like any other.
+    marked = sum(size for _, size, _, inside in lines if inside) * 2 >= sum(size for _, size, *_ in lines)
+    inside = [marked and line[3] for line in lines]
     # Inside a marked article links are text as well.
-    stretches = _stretches([len(text) if marked else size for text, size, *_ in lines])
+    sizes = [len(line[0]) * WEIGHT if own else line[1] for line, own in zip(lines, inside, strict=True)]
+    stretches = _stretches(sizes, inside)
     least = max((peak for *_, peak in stretches), default=0) * SURGE
     surges = [(first, last) for first, last, peak in stretches if peak >= least]
     return " ".join(text for text, *_ in lines[surges[0][0]:surges[-1][1] + 1]) if surges else ""
