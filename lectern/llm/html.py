@@ -23,9 +23,10 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I)
 #: Elements that are page furniture as a whole.
 FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "menu", "button", "dialog"}
-#: Words in class, id or role that mark furniture.
+#: Words in class, id or role that mark furniture, but for what a page says it has or has not, as in ``has-sidebar``.
 FURNITURE_WORD = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])"""
+    r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
     r"""|popup|modal|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|masthead|toolbar|share|sharing|social|related|recommended"""
     r"""|newsletter|subscribe|signup|login|comments?|replies|disqus|pagination|complementary|contentinfo|search)(?![a-z])""", re.I)
 ARTICLE = {"article", "main"}
@@ -39,52 +40,89 @@ WINDOW, SURGE = 3, 0.1
 WEIGHT = 4
 
 
+class _Mark:
+    """The page, or an element in it that looks like furniture, and what it holds."""
+
+    def __init__(self, around: _Mark | None = None, by_word: bool = True):
+        self.around, self.by_word = around, by_word
+        self.size = self.own = 0  # characters outside links: all, and those in no mark within
+        self.article = self.titled = self.framed = self.furniture = False
+
+
 class _Lines:
-    """Lines of a page: text, characters outside links, whether it is furniture, whether inside an article."""
+    """Lines of a page without its furniture: text, characters outside links, whether inside an article."""
 
     def __init__(self, html: str):
-        self.lines: list[tuple[str, int, bool, bool]] = []
+        self.found: list[tuple[str, int, bool, _Mark]] = []
         self.parts: list[str] = []
         self.linked = 0
-        stack: list[tuple[str, bool]] = []
-        furniture = article = link = at = 0
+        mark = _Mark()  # the innermost one
+        marks = [mark]
+        stack: list[tuple[str, _Mark]] = []
+        article = link = at = 0
         for m in TOKEN.finditer(html):
             self._text(html[at:m.start()], link)
             at = m.end()
             name = (m[3] or "").lower()
             if not name or name in VOID:
                 if name in ("br", "hr"):
-                    self._end(furniture, article)
+                    self._end(mark, article)
                 continue
             if name not in INLINE:
-                self._end(furniture, article)
+                self._end(mark, article)
             if not m[2]:
-                strips = name in FURNITURE or name not in ("html", "body", *ARTICLE) and bool(FURNITURE_WORD.search(m[4]))
-                stack.append((name, strips))
-                furniture, article, link = furniture + strips, article + (name in ARTICLE), link + (name == "a")
+                stack.append((name, mark))
+                if name in FURNITURE or name not in ("html", "body", *ARTICLE) and FURNITURE_WORD.search(m[4]):
+                    mark = _Mark(mark, name not in FURNITURE or name == "form")
+                    marks.append(mark)
+                mark.article |= name == "article"
+                mark.titled |= name in ("article", "h1")
+                mark.framed |= name == "main" or name == "h1" and mark.article and mark.by_word
+                article, link = article + (name in ARTICLE), link + (name == "a")
             elif any(open_ == name for open_, _ in stack):
                 while True:  # elements left open end with the one around them
-                    open_, strips = stack.pop()
-                    furniture, article, link = furniture - strips, article - (open_ in ARTICLE), link - (open_ == "a")
+                    open_, mark = stack.pop()
+                    article, link = article - (open_ in ARTICLE), link - (open_ == "a")
                     if open_ == name:
                         break
         self._text(html[at:], link)
-        self._end(furniture, article)
+        self._end(mark, article)
+        _judge(marks)
+        self.lines = [(text, size, inside) for text, size, inside, mark in self.found if not mark.furniture]
 
     def _text(self, text: str, link: int) -> None:
         if text:
             self.parts.append(text)
             self.linked += len(text) * (link > 0)
 
-    def _end(self, furniture: int, article: int) -> None:
+    def _end(self, mark: _Mark, article: int) -> None:
         if self.parts:
             raw = "".join(self.parts)
             text = " ".join(unescape(raw).split())
             if text:
-                self.lines.append((text, len(text) * (self.linked * 2 < len(raw)), furniture > 0, article > 0))
+                size = len(text) * (self.linked * 2 < len(raw))
+                mark.own += size
+                self.found.append((text, size, article > 0, mark))
             self.parts, self.linked = [], 0
 
 
+def _judge(marks: list[_Mark]) -> None:
+    """Tell furniture from elements that look like it but frame the page; outer ones come first.
+
+    A frame holds the main element, a titled article or most of the text. Long
+    comments hold most of it too, but leave a title and its story outside.
+    """
+    for mark in reversed(marks):
+        mark.size += mark.own
+        if mark.around:
+            mark.around.framed |= mark.framed
+            mark.around.size += mark.size * (mark.by_word or mark.framed)
+    for mark in marks[1:]:
+        around = mark.around
+        large = mark.by_word and mark.size * 2 > marks[0].size and not (around.titled and around.own * 4 > mark.size)
+        mark.furniture = around.furniture or not (mark.framed or large)
+
+
 def _stretches(sizes: list[int], inside: list[bool]) -> list[tuple[int, int, int]]:
     """``first, last, peak`` of each stretch of text: its lines and its largest window sum.
 
@@ -104,10 +142,10 @@ def _stretches(sizes: list[int], inside: list[bool]) -> list[tuple[int, int, int
 
 def main_text(html: str) -> str:
     """The article of a page: character references decoded, white space collapsed, blocks joined by a space."""
-    lines = [line for line in _Lines(html).lines if not line[2]]
+    lines = _Lines(html).lines
     # Article elements that hold less than half of the text are teasers or cards, and count like any other.
-    marked = sum(size for _, size, _, inside in lines if inside) * 2 >= sum(size for _, size, *_ in lines)
-    inside = [marked and line[3] for line in lines]
+    marked = sum(size for _, size, inside in lines if inside) * 2 >= sum(size for _, size, _ in lines)
+    inside = [marked and line[2] for line in lines]
     # Inside a marked article links are text as well.
     sizes = [len(line[0]) * WEIGHT if own else line[1] for line, own in zip(lines, inside, strict=True)]
     stretches = _stretches(sizes, inside)
