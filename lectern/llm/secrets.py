@@ -4,7 +4,8 @@ Two kinds of evidence are combined. Fixed patterns find keys and tokens by
 their form. A lexer reads source code and configuration as assignments of
 literals to names, follows constants to the names they are assigned to, and
 scores each literal by how sensitive those names are and how random the
-literal looks, which finds secrets of any form.
+literal looks, which finds secrets of any form. What is quoted and assigned to
+a password or the like need not look random: short words and phrases count.
 """
 
 from __future__ import annotations
@@ -37,8 +38,12 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
 HINTS = {"form": r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA|[0-9a-f]{16}",
          "names": r"(?i)(" + "|".join(SENSITIVE) + r")[\w.-]*[\"']?[ \t]*[:=]"}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-#: Least name score, and least bits of a literal, to report it.
-LEAST_NAME, LEAST_BITS = 2, 28.0
+#: Least name score to report a literal, and the bits it needs unless it is quoted and has a strong name.
+LEAST_NAME, STRONG_NAME, LEAST_BITS = 2, 3, 28.0
+#: Quoted literals that stand for a secret given elsewhere.
+PLACEHOLDER = re.compile(
+    r"""\s*(?:[*.\u2022_-]+|x{3,}|<[\w\s.-]*>|\$?\{+[\w\s.:-]*\}+|\$\([\w\s./-]*\)|\$[A-Z_][A-Z0-9_]*|%s|%\(\w+\)s"""
+    r"""|(?i:none|null|nil|undefined|true|false|todo|redacted|placeholder|change[ _-]?me|your[ _-][a-z _-]*))?\s*""")
 
 
 def name_score(name: str) -> int:
@@ -55,14 +60,19 @@ def literal_bits(text: str) -> float:
 
 def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Where the literals stand that reach a sensitive name, directly or through constants."""
-    constants: dict[str, tuple[int, int]] = {}
+    constants: dict[str, tuple[tuple[int, int], bool]] = {}
     for m in PAIR.finditer(text):
         which = m.lastindex
-        place, value = m.span(which), m.group(which)
-        if which == 4 and value in constants:
-            place = constants[value]
-        constants[m.group(1)] = place
-        if name_score(m.group(1)) >= LEAST_NAME and literal_bits(text[slice(*place)]) >= LEAST_BITS:
+        place, quoted, value = m.span(which), which < 4, m.group(which)
+        if not quoted and value in constants:
+            place, quoted = constants[value]
+        constants[m.group(1)] = place, quoted
+        score, literal = name_score(m.group(1)), text[slice(*place)]
+        if score >= STRONG_NAME and quoted:
+            secret = not PLACEHOLDER.fullmatch(literal)
+        else:
+            secret = score >= LEAST_NAME and literal_bits(literal) >= LEAST_BITS
+        if secret:
             yield place
 
 
