@@ -1,7 +1,7 @@
 """Personal data: fixed patterns, and terms that give a protected person away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Removing
-these is not enough if the words around them identify the same person. Over
+these is not enough if other words of the text identify the same person. Over
 the whole corpus, the co-occurrence of a term with a protected value tells how
 much the term reveals: the information ``log2(P(value | term) / P(value))``
 that seeing it gives. A term that nearly always comes with one value, in
@@ -10,7 +10,7 @@ several different contexts, discloses it and is reported for removal too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.spans import SPANS
@@ -29,11 +29,11 @@ KINDS = [*PATTERNS, "term"]
 HINTS = {"email": "@", "phone": "+"}
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-#: Words on each side of a protected value that may disclose it, and characters searched for them.
+#: Words on each side that make up a context, and characters searched for those around a protected value.
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 120
 TERM = r"[\p{L}\p{N}]{3,}+"
-#: A term discloses a value if at least this share of its documents hold the value near it, in this
-#: many different contexts, and if it gives this much information on the value, in bits.
+#: A term discloses a value if at least this share of its documents hold the value, in this many
+#: different contexts, and if it gives this much information on the value, in bits.
 LEAST_SHARE, LEAST_CONTEXTS, LEAST_BITS = 0.8, 3, 4.0
 
 
@@ -105,40 +105,79 @@ def _context(text: Column, match: Column) -> Column:
         around.alias("context"), t.start.alias("start"), (t.start + F.length(t.value)).alias("end")))
 
 
-def _disclosing(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """``value, term`` pairs in which the term gives the value away, by counts over all ``texts``."""
-    pairs = near.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("both"))
-    pairs = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).checkpoint()
+def _words(text: Column) -> Column:
+    """The terms of a text in order as ``term, gap, length``: hash, characters since the term before, and own ones."""
+    words = F.zip_with(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.split(text, TERM, -1), lambda word, gap: F.struct(
+        F.xxhash64(F.lower(word)).alias("term"), F.length(gap).alias("gap"), F.length(word).alias("length")))
+    return F.filter(words, lambda w: w.length.isNotNull())
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    """``row, term, start, end, context``: every term of the texts in ``found``, with a hash of the words around it."""
+    order = Window.partitionBy("row").orderBy("pos")
+    end = F.sum(F.col("word.gap") + F.col("word.length")).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    around = F.collect_list("word.term").over(order.rowsBetween(-CONTEXT_WORDS, CONTEXT_WORDS))
+    return found.select("row", F.posexplode("words").alias("pos", "word")).select(
+        "row", "word.term", (end - F.col("word.length")).alias("start"), end.alias("end"), F.xxhash64(around).alias("context"))
+
+
+def _disclosing(near: DataFrame, values: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``value, term`` pairs in which the term gives the value away, by counts over all ``texts``.
+
+    The contexts that count are those of the value with the term near it, or
+    one of the term in each document that holds the value.
+    """
     words = texts.select(F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(w)))).alias("term"))
+        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda w: F.xxhash64(F.lower(w))))).alias("term"))
     # Counted before the join: each task sends a common word once, not once per document.
     terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    values = near.select("value", "id").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    once = placed.groupBy("row", "term").agg(F.min("context").alias("context")).checkpoint()
+    held = once.groupBy("term").agg(F.count(F.lit(1)).alias("n_held"))
+    # Terms with too many documents that hold no value at all disclose none.
+    terms = held.join(terms, "term").where(F.col("n_held") >= LEAST_SHARE * F.col("n_term")).select("term", "n_term").checkpoint()
+    together = once.join(terms, "term").join(values, "row").where(F.col("n_value") >= LEAST_SHARE * F.col("n_term"))
+    beside = near.groupBy("value", "term").agg(F.count_distinct("context").alias("beside"))
+    pairs = together.groupBy("value", "term", "n_value", "n_term").agg(
+        F.count(F.lit(1)).alias("both"), F.count_distinct("context").alias("contexts")).join(beside, ["value", "term"], "left")
     share = F.col("both") / F.col("n_term")
     bits = F.log2(share * F.lit(float(texts.count())) / F.col("n_value"))
-    return pairs.join(terms, "term").join(values, "value").where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("value", "term")
+    contexts = F.greatest("contexts", "beside")
+    return pairs.where((contexts >= LEAST_CONTEXTS) & (share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("value", "term")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, spans``: the personal data in each text (see :mod:`lectern.llm.spans`), one row per row of ``docs``.
 
-    Kinds are :data:`KINDS`: the patterns, and terms near a match that disclose
-    it. A null text counts as empty. Rows repeated with one id share their
-    disclosing terms; rows without an id have none. Other columns are ignored.
-    Intermediate files hold places and hashes, never the data found.
+    Kinds are :data:`KINDS`: the patterns, and terms that disclose a match in
+    the same text, wherever they stand in it. A null text counts as empty.
+    Other columns are ignored. Intermediate files hold places and hashes, never
+    the data found.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = texts.withColumn("found", F.concat(*[_matches(F.col("text"), kind) for kind in PATTERNS]))
     found = found.select(
-        "id", F.transform("found", lambda m: F.struct(m.start.alias("start"), m.rank.alias("rank"), m.kind.alias("kind"),
-                                                      m.end.alias("end"))).cast(SPANS).alias("spans"),
+        "id", F.monotonically_increasing_id().alias("row"),
+        F.transform("found", lambda m: F.struct(m.start.alias("start"), m.rank.alias("rank"), m.kind.alias("kind"),
+                                                m.end.alias("end"))).cast(SPANS).alias("spans"),
+        F.array_distinct(F.transform("found", lambda m: F.xxhash64(F.lower(m.value)))).alias("values"),
+        F.when(F.size("found") > 0, _words(F.col("text"))).alias("words"),
         F.flatten(F.transform("found", lambda m: _context(F.col("text"), m))).alias("near")).checkpoint()
-    near = found.where(F.col("id").isNotNull()).select("id", F.inline("near"))
-    shown = near.join(_disclosing(near, texts), ["value", "term"], "left_semi")
-    terms = shown.groupBy("id").agg(F.collect_set(F.struct(
+    near = found.select("row", F.inline("near"))
+    values = found.select("row", F.explode("values").alias("value"))
+    # A value needs as many contexts, or documents, as a term that discloses it.
+    seen = values.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).join(
+        near.groupBy("value").agg(F.count_distinct("context").alias("contexts")), "value", "left")
+    seen = seen.where(F.greatest("n_value", "contexts") >= LEAST_CONTEXTS).select("value", "n_value")
+    values = values.join(seen, "value").checkpoint()
+    placed = _placed(found.join(values.select("row").distinct(), "row", "left_semi")).checkpoint()
+    pairs = _disclosing(near.join(seen, "value", "left_semi"), values, placed, texts)
+    shown = values.join(pairs, "value").select("row", "term").distinct()
+    terms = placed.join(shown, ["row", "term"]).groupBy("row").agg(F.collect_list(F.struct(
         "start", F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"), "end")).cast(SPANS).alias("terms"))
-    return found.join(terms, "id", "left").select(
-        "id", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans"))
+    # Words inside a match are reported with it.
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s.start < t.end) & (t.start < s.end)))
+    return found.select("id", "row", "spans").join(terms, "row", "left").select(
+        "id", F.concat("spans", F.coalesce(apart, F.array().cast(SPANS))).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
