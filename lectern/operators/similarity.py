@@ -125,31 +125,35 @@ def top_similar(sets: DataFrame, k: int = 5, **hot_opts) -> DataFrame:
         F.col("c.jaccard").alias("jaccard"))
 
 
-def minhash_signatures(distinct_sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``tset, band, sig``: banded MinHash signatures of each distinct set, from ``bands * rows``
-    seeded 64-bit hashes of its tags."""
-    seeds = F.sequence(F.lit(0), F.lit(bands * rows - 1))
-    per_tag = distinct_sets.select("tset", F.explode("tset").alias("tag")).select(
-        "tset", F.explode(F.transform(seeds, lambda s: F.struct(s.alias("i"), F.xxhash64(F.col("tag"), s).alias("h"))))
-        .alias("x"))
-    mins = per_tag.groupBy("tset", F.col("x.i").alias("i")).agg(F.min("x.h").alias("h"))
-    return mins.groupBy("tset", F.floor(F.col("i") / rows).alias("band")).agg(
-        F.sort_array(F.collect_list(F.struct("i", "h"))).alias("sig"))
-
-
-def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.75, bands: int = 8, rows: int = 4) -> DataFrame:
-    """``id_a, id_b, est_jaccard`` (``id_a < id_b``) for talks whose tag sets have Jaccard at least
-    ``threshold``, found through MinHash banding instead of comparing all pairs.
-
-    A pair of sets with Jaccard 0.9 shares a band with probability
-    1 - (1 - 0.9**rows)**bands (above 0.9999 for 8 bands of 4); candidates are
-    then checked exactly, so the reported value is the true Jaccard.
+def rare_tags(distinct_sets: DataFrame, threshold: float) -> DataFrame:
+    """``tset, tag``: the rarest tags of each distinct set, so many that two sets with Jaccard at
+    least ``threshold`` have one of them in common.
+
+    Such sets share at least ``threshold`` times the tags of either. With all
+    tags in one order, the first shared tag is therefore followed by so many
+    others in both sets that it stands among the first ones of each.
+    """
+    tags = distinct_sets.select("tset", F.explode("tset").alias("tag"))
+    ranked = lookup_join(tags, tags.groupBy("tag").agg(F.count(F.lit(1)).alias("_sets")), ["tag"], "inner")
+    ordered = ranked.groupBy("tset").agg(F.sort_array(F.collect_list(F.struct("_sets", "tag"))).alias("_tags"))
+    # Rounding must not make the least overlap larger than it is.
+    overlap = F.ceil(F.size("tset") * F.lit(threshold) - F.lit(1e-9)).cast("int")
+    return ordered.select("tset", F.explode(F.slice("_tags", F.lit(1), F.size("tset") - overlap + 1)).alias("_t")).select(
+        "tset", "_t.tag")
+
+
+def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """``id_a, id_b, est_jaccard`` (``id_a < id_b``) for all talks whose tag sets have Jaccard at
+    least ``threshold``.
+
+    Only sets that share one of their rarest tags, and are of similar size, are
+    compared; no pair is missed, and the reported value is the true Jaccard.
     """
-    distinct_sets = sets.select("tset", "n").distinct()
-    sig = minhash_signatures(distinct_sets, bands, rows)
-    a = sig.select(F.col("tset").alias("a"), "band", "sig")
-    b = sig.select(F.col("tset").alias("b"), "band", "sig")
-    cand = a.join(b, ["band", "sig"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    rare = rare_tags(sets.select("tset", "n").distinct(), threshold)
+    a = rare.select(F.col("tset").alias("a"), "tag")
+    b = rare.select(F.col("tset").alias("b"), "tag")
+    similar_size = F.least(F.size("a"), F.size("b")) >= F.greatest(F.size("a"), F.size("b")) * F.lit(threshold) - F.lit(1e-9)
+    cand = a.join(b, "tag").where((F.col("a") < F.col("b")) & similar_size).select("a", "b").distinct()
     inter = F.size(F.array_intersect("a", "b"))
     jac = inter / (F.size("a") + F.size("b") - inter)
     close = cand.select("a", "b", jac.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)

@@ -36,6 +36,6 @@ SELECT id, CAST(rank AS INTEGER) AS rank, other_id, jaccard FROM r WHERE rank <=
 
 
 def near_duplicate_talks_by_tags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of talks (sets of at least three tags) with nearly identical tag sets, via MinHash."""
+    """Pairs of talks (sets of at least three tags) with nearly identical tag sets."""
     sets = _sets(spark, source_dir).where(F.col("n") >= 3)
     return sim.near_duplicate_pairs(sets)

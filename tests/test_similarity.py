@@ -8,6 +8,7 @@ import itertools
 import duckdb
 import pytest
 
+from lectern.operators.similarity import near_duplicate_pairs
 from lectern.plans import similarity, tags
 
 
@@ -38,6 +39,13 @@ def test_near_duplicates_recall_and_precision(spark, odd_dir):
         assert true >= 0.6 and abs(est - true) <= 0.1
 
 
+def test_no_near_duplicate_is_missed(spark):
+    # Made-up tags; a few random hashes of these sets are likely to differ.
+    rows = [(f"{p}{side}", sorted(f"{p}-{i}" for i in range(n)), n) for p in (9287, 19027) for side, n in (("a", 10), ("b", 9))]
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id string, tset array<string>, n int")).collect()
+    assert sorted(map(tuple, found)) == [("19027a", "19027b", 0.9), ("9287a", "9287b", 0.9)]
+
+
 def test_cooccurrence_jaccard_bounds(spark, sf001):
     for r in tags.tag_cooccurrence(spark, sf001).collect():
         assert r.tag_a < r.tag_b and 0 < r.jaccard <= 1 and r.shared >= 1
