@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import bpe, privacy
+from lectern.llm import audit, bpe, privacy
 from lectern.llm import secrets as secret_scan
+from lectern.llm.clusters import cluster_vectors
 from lectern.llm.exact import exact_duplicates
 from lectern.llm.features import held_out
 from lectern.llm.html import extract_text
@@ -17,6 +18,7 @@ from lectern.llm.near import similar_documents
 from lectern.llm.neighbours import nearest_neighbours
 from lectern.llm.quality import learn_quality, quality
 from lectern.llm.spans import count_of, of_rank_below, written
+from lectern.llm.tokens import count_tokens
 from lectern.llm.toxicity import learn_toxicity, toxicity
 
 
@@ -114,3 +116,40 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def secrets_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     return _report(secret_scan.secrets(_table(spark, source_dir, "documents")), secret_scan.KINDS[:3])
+
+
+#: Documents with more tokens than this do not fit a model's context.
+MOST_TOKENS = 512
+
+
+def token_lengths(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds the context of a small model."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as tokenizer:
+        sizes = count_tokens(_table(spark, source_dir, "documents"), tokenizer.read())
+    return sizes.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five common filters remove from each language, in every order they could run in.
+
+    A document fails A with fewer than 200 words, B if under half of its words
+    are distinct, C if over 3% of it are capital letters, D if it holds markup
+    characters, and E if a document with a smaller id has the same text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    docs = _table(spark, source_dir, "documents").select(
+        "doc_id", "lang", "text", F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"))
+    filters = {"A": F.col("words") < 200, "B": 100 * F.col("distinct") < 50 * F.col("words"),
+               "C": 100 * capitals > 3 * F.length(text), "D": text.rlike("[#$%&*|]")}
+    lost = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    counts = audit.failure_counts(docs, filters, copies="E", labels=_table(spark, source_dir, "labels"), lost=lost)
+    return audit.order_effects(counts, [*filters, "E"], list(lost))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, starting from vectors picked by a digest of their ids."""
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(_table(spark, source_dir, "embeddings"), first).withColumnRenamed("id", "vec_id")
