@@ -35,7 +35,7 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     join: a middle recommended by very many talks has its few outgoing edges
     copied to each salt instead of receiving all incoming edges in one task.
     """
-    e = edges.select("src", "dst").distinct()
+    e = edges.select("src", "dst").distinct().checkpoint()  # read by both steps and the search for hot talks
     first = e.select(F.col("src").alias("id"), F.col("dst").alias("mid"))
     second = e.select(F.col("src").alias("mid"), F.col("dst").alias("candidate"))
     paths = lookup_join(first, second, ["mid"], "inner").where(F.col("candidate") != F.col("id"))

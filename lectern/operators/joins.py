@@ -19,8 +19,9 @@ The result is one ordinary shuffle join on ``keys + [salt]``.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lectern.session import shuffle_partitions
@@ -53,6 +54,23 @@ def hot_keys(df: DataFrame, keys: list[str], min_rows: int = MIN_HOT_ROWS,
             .select(*keys, F.ceil(F.col("_rows") / fair).cast("int").alias("_salts")))
 
 
+def found_hot_keys(df: DataFrame, keys: list[str], min_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
+    """:func:`hot_keys` found now, in one pass over ``df``, instead of by every use of the list;
+    None if there are none.
+
+    At most ``SHARES`` keys per shuffle partition can hold more than a fair
+    share, so the driver gets no more than that many candidates.
+    """
+    spark = df.sparkSession
+    shares, seen = SHARES * shuffle_partitions(spark), Observation()
+    counts = key_counts(df, keys).observe(seen, F.sum("_rows").alias("total"))
+    top = counts.where(F.col("_rows") > min_rows).orderBy(F.col("_rows").desc()).limit(shares).collect()
+    fair = max(min_rows, (seen.get["total"] or 0) / shares)
+    kinds = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    hot = [(*row[:-1], ceil(row[-1] / fair)) for row in top if row[-1] > fair]
+    return spark.createDataFrame(hot, f"{kinds}, _salts int") if hot else None
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 min_rows: int = MIN_HOT_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``facts`` to ``lookup`` with hot keys salted.
@@ -63,15 +81,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; null keys
     never match, as in any equi-join. ``hot`` may pass keys found earlier
-    (from :func:`hot_keys`), which iterative jobs reuse across rounds.
+    (from :func:`hot_keys`), which iterative jobs reuse across rounds;
+    otherwise they are found at once, by a pass over the keys of ``facts``.
     """
     if how not in {"left", "inner", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type {how!r}")
-    found = hot if hot is not None else hot_keys(facts, keys, min_rows)
-    hot = F.broadcast(found.select(*keys, "_salts"))
+    hot = hot if hot is not None else found_hot_keys(facts, keys, min_rows)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     mixed = F.xxhash64(*[F.col(c) for c in facts.columns])
     partitions = F.lit(shuffle_partitions(facts.sparkSession))
+    if hot is None:
+        f = facts.withColumn("_salt", F.when(any_null, F.pmod(mixed, partitions)).otherwise(0).cast("int"))
+        return f.join(lookup.withColumn("_salt", F.lit(0)), [*keys, "_salt"], how).drop("_salt")
+    hot = F.broadcast(hot.select(*keys, "_salts"))
     f = (facts.join(hot, keys, "left")
          .withColumn("_salt", F.pmod(mixed, F.when(any_null, partitions).otherwise(F.coalesce("_salts", F.lit(1))))
                      .cast("int"))

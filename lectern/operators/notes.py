@@ -19,7 +19,7 @@ from lectern.operators.joins import lookup_join
 def note_outcomes(requests: DataFrame, stored: DataFrame, dedupe: bool = True, **join_opts) -> DataFrame:
     """``request_id, received_at, status, error, note_id, video, nota, accepted`` per distinct
     add-note request, given the notes already ``stored``."""
-    v = rq_ops.settled(rq_ops.validate(requests, "add_note", dedupe))
+    v = rq_ops.settled(rq_ops.fields(requests, "add_note", ["received_at", "id", "video", "nota"], dedupe))
     valid = v.where(F.col("status") == 200)
     taken = stored.select(F.col("_id").alias("id")).distinct()
     fresh = lookup_join(valid.select("request_id", "id"), taken, ["id"], "left_anti", **join_opts)

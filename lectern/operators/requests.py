@@ -80,6 +80,13 @@ def validate(requests: DataFrame, endpoint: str | None = None, dedupe: bool = Tr
     return df.drop(*helpers)
 
 
+def fields(requests: DataFrame, endpoint: str, names: list[str], dedupe: bool = True) -> DataFrame:
+    """``request_id, status, error`` and the fields ``names`` of distinct requests to one endpoint.
+    Copies are dropped after the bodies are read, so that no body is shuffled or stored."""
+    v = validate(requests, endpoint, dedupe=False).select("request_id", "status", "error", *names)
+    return distinct_requests(v) if dedupe else v
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` checkpointed to the shared folder when it is a batch DataFrame, so that several
     branches read one validated copy instead of re-parsing every body; streams pass through."""

@@ -44,7 +44,7 @@ class NoteStore:
 
     def apply(self, requests: DataFrame, batch: str, dedupe: bool = True) -> DataFrame:
         """Apply one batch of requests; write its accepted notes; return its outcomes."""
-        outcomes = nt.note_outcomes(requests, self.notes(exclude_batch=batch), dedupe).cache()
+        outcomes = nt.note_outcomes(requests, self.notes(exclude_batch=batch), dedupe).checkpoint()
         (nt.accepted_notes(outcomes).write.mode("overwrite")
          .parquet(f"{self.root}/batches/batch={batch}"))
         return outcomes
