@@ -7,6 +7,10 @@ visible, and a rerun after a failure simply writes a new run. Keyed
 collections drop null keys (a keyed store takes none) and are hash-partitioned
 and sorted by key, so point lookups skip most row groups by their min/max
 statistics.
+
+A run may also hold only the changed rows of a keyed collection. Readers then
+see the newest complete run with all later changes applied, so an update costs
+as much as it changes; the next complete run takes the changes up.
 """
 
 from __future__ import annotations
@@ -14,44 +18,53 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_COMMIT = "run_id string, format string, key string, changes boolean"
+
 
 def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, target: str, key: str | None = None, fmt: str = "parquet",
-            run_id: str | None = None, **options: str) -> str:
-    """Write ``df`` as a new committed run of the collection at ``target``; return the run id."""
+            run_id: str | None = None, changes: bool = False, **options: str) -> str:
+    """Write ``df`` as a new committed run of the collection at ``target``; return the run id.
+
+    With ``changes``, ``df`` holds only new and changed rows, which replace
+    those with the same ``key``.
+    """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
     out = df
     if key is not None:
         out = df.where(F.col(key).isNotNull()).repartition(F.col(key)).sortWithinPartitions(key)
     out.write.format(fmt).options(**options).mode("overwrite").save(f"{target}/runs/{run_id}")
-    commit = spark.createDataFrame([(run_id, fmt, key)], "run_id string, format string, key string")
+    commit = spark.createDataFrame([(run_id, fmt, key, changes)], _COMMIT)
     commit.coalesce(1).write.mode("append").json(f"{target}/_commits")
     return run_id
 
 
-def latest_run(spark: SparkSession, target: str) -> tuple[str, str]:
-    """``(run_id, format)`` of the newest committed run (one small metadata row)."""
-    commits = spark.read.schema("run_id string, format string, key string").json(f"{target}/_commits")
-    row = commits.orderBy(F.col("run_id").desc()).select("run_id", "format").first()
-    if row is None:
+def committed_runs(spark: SparkSession, target: str) -> list[Row]:
+    """The newest complete run and the later changes to it, oldest first (one small row each)."""
+    commits = spark.read.schema(_COMMIT).json(f"{target}/_commits")
+    complete = commits.where(~F.coalesce("changes", F.lit(False))).agg(F.max("run_id")).first()[0]
+    if complete is None:
         raise FileNotFoundError(f"no committed run at {target}")
-    return row["run_id"], row["format"]
+    return commits.where(F.col("run_id") >= complete).orderBy("run_id").collect()
 
 
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """The newest committed run of a collection, optionally through a declared (partial) schema."""
-    run_id, fmt = latest_run(spark, target)
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(f"{target}/runs/{run_id}")
+    """The current rows of a collection, optionally through a declared (partial) schema."""
+    current = None
+    for run in committed_runs(spark, target):
+        reader = spark.read.format(run["format"])
+        if schema is not None:
+            reader = reader.schema(schema)
+        rows = reader.load(f"{target}/runs/{run['run_id']}")
+        current = rows if current is None else current.join(rows, run["key"], "left_anti").unionByName(rows)
+    return current
 
 
 def write_documents(df: DataFrame, target: str, fmt: str = "json", key: str | None = "_id",
