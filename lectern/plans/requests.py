@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.functions import requests as rq
+from lectern.functions.pseudonyms import pseudonym, pseudonym_key
 from lectern.functions.time import utc_floor
+from lectern.operators import accounts as acc
 from lectern.operators import requests as rq_ops
-from lectern.session import scratch_path
+from lectern.session import scratch_path, shared_dir
 from lectern.sources.tables import Sources
 
 
@@ -54,6 +57,38 @@ def request_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return split_requests(_requests(spark, source_dir), f"{base}/clean", f"{base}/quarantine")
 
 
+def shareable_requests(requests: DataFrame, accounts: DataFrame, key: DataFrame) -> DataFrame:
+    """Distinct requests without credentials: ``request_id, endpoint, received_at, body, status, error, account``.
+
+    Bodies of sign-ins, and all others that carry an e-mail or password field,
+    are null. ``account`` is the pseudonym of a sign-in's e-mail under
+    ``key``. Bodies are read and cleared before anything is shuffled.
+    """
+    body = rq.body_variant(F.col("body"))
+    private = rq.is_json_object(body) & (rq.field(body, "email").isNotNull() | rq.field(body, "password").isNotNull())
+    others = rq_ops.validate(requests.where(F.col("endpoint") != "login"), dedupe=False).select(
+        "request_id", "endpoint", "received_at", F.when(~private, F.col("body")).alias("body"), "status", "error",
+        F.lit(None).cast("string").alias("account"))
+    logins = acc.check_logins(requests, accounts).select(
+        "request_id", F.lit("login").alias("endpoint"), "received_at", F.lit(None).cast("string").alias("body"), "status", "error",
+        pseudonym(F.col("email"), key).alias("account"))
+    return rq_ops.distinct_requests(others).unionByName(logins)
+
+
+def shareable_request_log(spark: SparkSession, source_dir: str, target: str | None = None,
+                          key_path: str | None = None) -> DataFrame:
+    """Write the request log for analysts to ``target`` and return it as stored.
+
+    The key of the pseudonyms lies at ``key_path``, by default in a folder of
+    its own below the shared work folder, and is used again by later runs.
+    """
+    src = Sources(spark, source_dir)
+    key = pseudonym_key(spark, key_path or f"{shared_dir(spark)}/lectern/keys/accounts")
+    target = target or scratch_path(spark, "shareable_requests")
+    shareable_requests(src.api_requests, src.table("accounts", ["_id", "password"]), key).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def endpoint_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests, errors and redelivered copies per endpoint and UTC hour."""
     r = _requests(spark, source_dir)
