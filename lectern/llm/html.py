@@ -10,6 +10,7 @@ an article or main element weigh more if it holds most of the text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,9 +24,11 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S | re.I)
 #: Elements that are page furniture as a whole.
 FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "menu", "button", "dialog"}
+#: An attribute and its value, or a quoted text that belongs to none.
+ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s"'=<>/]++)\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]++)|"[^"]*"|'[^']*'""")
 #: Words in class, id or role that mark furniture, but for what a page says it has or has not, as in ``has-sidebar``.
 FURNITURE_WORD = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])"""
+    r"""(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])"""
     r"""(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
     r"""|popup|modal|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|masthead|toolbar|share|sharing|social|related|recommended"""
     r"""|newsletter|subscribe|signup|login|comments?|replies|disqus|pagination|complementary|contentinfo|search)(?![a-z])""", re.I)
@@ -34,6 +37,15 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+                  "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+                  "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "ul"}
+#: Elements whose start ends open ones of the same list or table, and what begins a list or table of its own.
+ENDS_SIBLING = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+                "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "tr": (("tr",), ("table",)),
+                "thead": (("thead", "tbody", "tfoot"), ("table",)), "tbody": (("thead", "tbody", "tfoot"), ("table",)),
+                "tfoot": (("thead", "tbody", "tfoot"), ("table",))}
 #: Lines in a window, and the part of the page's largest window sum that makes a surge.
 WINDOW, SURGE = 3, 0.1
 #: How much more a line counts inside the article or main element that holds most of the text.
@@ -49,6 +61,10 @@ class _Mark:
         self.article = self.titled = self.framed = self.furniture = False
 
 
+def _looks_like_furniture(attributes: str) -> bool:
+    return any(a[1] and a[1].lower() in ("class", "id", "role") and FURNITURE_WORD.search(a[2]) for a in ATTRIBUTE.finditer(attributes))
+
+
 class _Lines:
     """Lines of a page without its furniture: text, characters outside links, whether inside an article."""
 
@@ -56,53 +72,68 @@ class _Lines:
         self.found: list[tuple[str, int, bool, _Mark]] = []
         self.parts: list[str] = []
         self.linked = 0
-        mark = _Mark()  # the innermost one
-        marks = [mark]
-        stack: list[tuple[str, _Mark]] = []
-        article = link = at = 0
+        self.mark = _Mark()  # the innermost one
+        marks = [self.mark]
+        self.stack: list[tuple[str, _Mark]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])  # of open elements in the stack, by name
+        self.article = self.link = at = 0
         for m in TOKEN.finditer(html):
-            self._text(html[at:m.start()], link)
+            self._text(html[at:m.start()])
             at = m.end()
             name = (m[3] or "").lower()
             if not name or name in VOID:
                 if name in ("br", "hr"):
-                    self._end(mark, article)
+                    self._end()
+                if name == "hr":
+                    self._close(self.places["p"][-1])
                 continue
             if name not in INLINE:
-                self._end(mark, article)
-            if not m[2]:
-                stack.append((name, mark))
-                if name in FURNITURE or name not in ("html", "body", *ARTICLE) and FURNITURE_WORD.search(m[4]):
-                    mark = _Mark(mark, name not in FURNITURE or name == "form")
-                    marks.append(mark)
-                mark.article |= name == "article"
-                mark.titled |= name in ("article", "h1")
-                mark.framed |= name == "main" or name == "h1" and mark.article and mark.by_word
-                article, link = article + (name in ARTICLE), link + (name == "a")
-            elif any(open_ == name for open_, _ in stack):
-                while True:  # elements left open end with the one around them
-                    open_, mark = stack.pop()
-                    article, link = article - (open_ in ARTICLE), link - (open_ == "a")
-                    if open_ == name:
-                        break
-        self._text(html[at:], link)
-        self._end(mark, article)
+                self._end()
+            if m[2]:
+                self._close(self.places[name][-1])  # elements left open end with the one around them
+                continue
+            if name in ENDS_PARAGRAPH:
+                self._close(self.places["p"][-1])
+            if name in ENDS_SIBLING:
+                siblings, shields = ENDS_SIBLING[name]
+                sibling = max(self.places[s][-1] for s in siblings)
+                if sibling > max(self.places[s][-1] for s in shields):
+                    self._close(sibling)
+            self.places[name].append(len(self.stack))
+            self.stack.append((name, self.mark))
+            if name in FURNITURE or name not in ("html", "body", *ARTICLE) and _looks_like_furniture(m[4]):
+                self.mark = _Mark(self.mark, name not in FURNITURE or name == "form")
+                marks.append(self.mark)
+            mark = self.mark
+            mark.article |= name == "article"
+            mark.titled |= name in ("article", "h1")
+            mark.framed |= name == "main" or name == "h1" and mark.article and mark.by_word
+            self.article, self.link = self.article + (name in ARTICLE), self.link + (name == "a")
+        self._text(html[at:])
+        self._end()
         _judge(marks)
         self.lines = [(text, size, inside) for text, size, inside, mark in self.found if not mark.furniture]
 
-    def _text(self, text: str, link: int) -> None:
+    def _close(self, place: int) -> None:
+        """End the open element at ``place`` in the stack and all inside it; -1 stands for none."""
+        while -1 < place < len(self.stack):
+            name, self.mark = self.stack.pop()
+            self.places[name].pop()
+            self.article, self.link = self.article - (name in ARTICLE), self.link - (name == "a")
+
+    def _text(self, text: str) -> None:
         if text:
             self.parts.append(text)
-            self.linked += len(text) * (link > 0)
+            self.linked += len(text) * (self.link > 0)
 
-    def _end(self, mark: _Mark, article: int) -> None:
+    def _end(self) -> None:
         if self.parts:
             raw = "".join(self.parts)
             text = " ".join(unescape(raw).split())
             if text:
                 size = len(text) * (self.linked * 2 < len(raw))
-                mark.own += size
-                self.found.append((text, size, article > 0, mark))
+                self.mark.own += size
+                self.found.append((text, size, self.article > 0, self.mark))
             self.parts, self.linked = [], 0
 
 
