@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,21 +43,30 @@ def held_out(id_col: str = "id"):
     return F.col(id_col).rlike("[05]$")
 
 
+#: Penalties that the view-count regression chooses from, each by its error on training talks left out in turn.
+PENALTIES, FOLDS = [0.01, 0.1, 1.0, 10.0, 100.0], 3
+
+
 def predict_view_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted view counts for held-out talks from a ridge regression of ln(1 + views) on
-    tags (one indicator per tag seen in at least two talks), duration and publication year,
-    trained on the other talks. The strong penalty keeps predictions near the training mean
-    wherever the features carry little information."""
-    ex = view_examples(Sources(spark, source_dir))
-    train, test = ex.where(~held_out()), ex.where(held_out())
-    pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tag_list", outputCol="tag_vec", minDF=2.0, binary=True),
+    tags (one indicator per tag), duration and publication year, trained on the other talks.
+
+    The penalty is chosen by cross-validation: weak where the features carry
+    information, and so strong that predictions stay near the training mean
+    where they carry none.
+    """
+    ex = view_examples(Sources(spark, source_dir)).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
+    features = Pipeline(stages=[
+        CountVectorizer(inputCol="tag_list", outputCol="tag_vec", binary=True),
         VectorAssembler(inputCols=["tag_vec", "seconds", "year"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=10.0, elasticNetParam=0.0,
-                         standardization=True),
     ])
-    model = pipe.fit(train)
-    pred = model.transform(test)
+    train, test = ex.where(~held_out()), ex.where(held_out())
+    prepared = features.fit(train)
+    regression = LinearRegression(labelCol="label", elasticNetParam=0.0)
+    choice = CrossValidator(estimator=regression, evaluator=RegressionEvaluator(labelCol="label"), foldCol="fold", numFolds=FOLDS,
+                            estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build(), parallelism=4)
+    model = choice.fit(prepared.transform(train).select("label", "features", "fold").checkpoint())
+    pred = model.transform(prepared.transform(test))
     return pred.select("id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_views"))
 
 
