@@ -10,6 +10,7 @@ at more than a chunk. Decoding concatenates the bytes of the tokens.
 from __future__ import annotations
 
 import base64
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _always_starts(text: str, at: int) -> bool:
+    """Whether a pre-token starts at ``at`` whatever stands around: at white space after anything
+    else, and at anything but a letter after a letter. Characters that are new to Unicode may
+    count as letters or not."""
+    before, own = text[at - 1], text[at]
+    return own in " \n" and not before.isspace() or before.isalpha() and not own.isalpha() and unicodedata.category(own) != "Cn"
+
+
 def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:
     """Parts of ``text`` that can be encoded independently of each other."""
     def boundaries(start: int, end: int) -> set[int]:
@@ -39,16 +48,12 @@ def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[st
     begin, known = 0, boundaries(0, chunk + overlap) if len(text) > chunk else set()
     for start in range(chunk, len(text), chunk):
         own = boundaries(start, start + chunk + overlap)
-        # White space after anything else starts a pre-token whatever stands around it.
-        agreed = (p for p in range(start + 1, min(start + overlap, len(text)))
-                  if p in own and p in known and text[p] in " \n" and not text[p - 1].isspace())
-        stitch = next(agreed, None)
-        if stitch is None:
-            # No agreement within the overlap: go on from the last stitch instead.
-            known = boundaries(begin, start + chunk + overlap)
-            continue
-        yield text[begin:stitch]
-        begin, known = stitch, own
+        stitch = next((p for p in range(start + 1, min(start + overlap, len(text)))
+                       if p in own and p in known and _always_starts(text, p)), None)
+        known = own
+        if stitch is not None:  # otherwise the piece goes on through the next chunk
+            yield text[begin:stitch]
+            begin = stitch
     yield text[begin:]
 
 
