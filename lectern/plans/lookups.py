@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.parsing import fold_text
+from lectern.operators import bitmaps as bm
 from lectern.operators import catalog as cat
 from lectern.operators import lookups as lk
 from lectern.operators import requests as rq_ops
 from lectern.operators import tags as tg
 from lectern.operators.joins import lookup_join
+from lectern.operators.ordering import number_rows
 from lectern.sources.tables import Sources
 
 
@@ -169,3 +171,35 @@ def approx_tag_search_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     items = agg.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.col("n") * 0.0075).select(
         F.col("t.item").alias("tag"), F.col("t.count").cast("bigint").alias("est_searches"))
+
+
+def answer_tag_sets(src: Sources, searches: DataFrame) -> DataFrame:
+    """Searches ``(search_id, tags, page, size)`` for talks that carry all, or any, of several tags
+    (see :func:`lectern.operators.bitmaps.search_tags`)."""
+    talks, tags = src.table("talks", ["id"]), src.table("tags", ["id", "tag"])
+    numbers = number_rows(tg.talk_ids(talks), order=["id"], name="number").checkpoint()
+    return bm.search_tags(searches, bm.tag_bitmaps(tg.tag_members(tags, talks), numbers), numbers)
+
+
+def talk_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each talk was shown in search pages and watch-next lists, and looked up itself.
+
+    Requests are counted per page and per talk first, so that a popular page
+    costs as much as any other.
+    """
+    src = Sources(spark, source_dir)
+    talks = tg.talk_ids(src.table("talks", ["id"]))
+    asked = ["tag", "page", "size"]
+    pages = _searches(src).groupBy(*asked).agg(F.count(F.lit(1)).alias("in_searches")).checkpoint()
+    searched = lk.page_rows(pages.select(*asked), _postings(src)).where(F.col("talk_id").isNotNull()).join(pages, asked).select(
+        F.col("talk_id").alias("id"), "in_searches", F.lit(0).alias("in_watch_next"), F.lit(0).alias("lookups"))
+    looked_up = (rq_ops.fields(src.api_requests, "get_watch_next_by_idx", ["id"]).where(F.col("status") == 200)
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("lookups")).checkpoint())
+    edges = cat.resolved_recommendations(src.table("talks", ["id", "slug"]), src.table("related_videos", ["id", "related_id", "slug"]))
+    shown = (edges.select("id", "target_id").join(looked_up.join(talks, "id", "left_semi"), "id")
+             .select(F.col("target_id").alias("id"), F.lit(0).alias("in_searches"), F.col("lookups").alias("in_watch_next"),
+                     F.lit(0).alias("lookups")))
+    own = looked_up.select("id", F.lit(0).alias("in_searches"), F.lit(0).alias("in_watch_next"), "lookups")
+    kinds = ["in_searches", "in_watch_next", "lookups"]
+    counts = searched.unionByName(shown).unionByName(own).groupBy("id").agg(*[F.sum(k).alias(k) for k in kinds])
+    return talks.join(counts, "id", "left").fillna(0, kinds).select("id", *kinds)

@@ -12,6 +12,8 @@ from lectern.operators import catalog as cat
 from lectern.operators import tags as tg
 from lectern.operators.joins import lookup_join
 from lectern.operators.ordering import first_per_key
+from lectern.operators.repair import reached_talks, repaired
+from lectern.session import scratch_path
 from lectern.sources.tables import CATALOG_SOURCES, SOURCE_COLUMNS, Sources
 
 
@@ -237,3 +239,15 @@ r AS (SELECT c.*, row_number() OVER (ORDER BY recommenders DESC, id) AS rank FRO
 SELECT CAST(r.rank AS INTEGER) AS rank, r.id, t.title, r.recommenders FROM r LEFT JOIN t ON r.id = t.id
 WHERE r.rank <= 20
 """
+
+
+def repair_recommendations(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the watch-next table with dead links mended, copied fields refreshed and repeats merged
+    to ``<target>/repaired``, and rows that lead to no talk unchanged to ``<target>/quarantine``;
+    return the repaired table as stored."""
+    src = Sources(spark, source_dir)
+    target = target or scratch_path(spark, "repair_recommendations")
+    reached = reached_talks(src.related_videos, src.table("talks", ["id", "slug"])).checkpoint()
+    reached.where(F.col("reached").isNull()).drop("reached").write.mode("overwrite").parquet(f"{target}/quarantine")
+    repaired(reached, src.talks).write.mode("overwrite").parquet(f"{target}/repaired")
+    return spark.read.parquet(f"{target}/repaired")
