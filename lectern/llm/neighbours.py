@@ -3,7 +3,9 @@
 The tree is fitted on a bounded sample; every vector is then filed under its
 leaf. A query visits leaves best first: a priority queue always opens the
 nearest unopened node of the tree. How many leaves a query visits is widened
-until searches on the sample find as many true neighbours as asked for.
+until some trial queries, compared with the whole table, find as many of their
+true neighbours as asked for. A larger table has finer leaves and nearer
+neighbours, so that a query meets a smaller share of it.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that the tree is fitted and calibrated on.
-SAMPLE_ROWS = 20_000
-#: Children of a node; vectors of the sample under which a node is not split; vectors compared in one task.
-BRANCHES, LEAF_ROWS, BLOCK_ROWS = 8, 100, 20_000
-CALIBRATION_QUERIES = 200
+#: Vectors that the tree is fitted on, and trial queries among them.
+SAMPLE_ROWS, TRIAL_QUERIES = 20_000, 200
+#: Children of a node; vectors of the table, and least and most of the sample, under which a node is not split.
+BRANCHES, LEAF_ROWS, LEAST_ROWS, MOST_ROWS = 8, 250, 20, 100
+#: Vectors, and queries, compared in one task.
+BLOCK_ROWS, BLOCK_QUERIES = 20_000, 100_000
 
 
 class Tree(NamedTuple):
@@ -43,13 +46,13 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([vectors, rest[:, None]], 1)
 
 
-def fit_tree(points: np.ndarray, seed: int = 0) -> Tree:
+def fit_tree(points: np.ndarray, leaf_rows: float = MOST_ROWS, seed: int = 0) -> Tree:
     random = np.random.default_rng(seed)
     centres, children, leaves, open_ = [points.mean(0)], {}, {}, [(0, np.arange(len(points)))]
     while open_:
         node, rows = open_.pop()
         groups = []
-        if len(rows) > LEAF_ROWS:
+        if len(rows) > leaf_rows:
             own = points[rows]
             middle = own[random.choice(len(rows), BRANCHES, replace=False)]
             for _ in range(8):
@@ -96,25 +99,37 @@ def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort([ids, -scores])[:k]
 
 
-def calibrate(tree: Tree, vectors: np.ndarray, lifted: np.ndarray, k: int, recall: float) -> int:
-    """Leaves to visit so that queries among the sample find ``recall`` of their ``k`` nearest, on average."""
-    home, leaves = leaf_of(tree, lifted), len(tree.leaves)
-    step = max(1, len(vectors) // CALIBRATION_QUERIES)
-    needed = []
-    for q in range(0, len(vectors), step):
-        scores = vectors @ vectors[q]
-        scores[q] = -np.inf
-        place = np.empty(leaves, np.int64)
-        place[list(best_leaves(tree, np.append(vectors[q], 0)))] = np.arange(leaves)
-        needed.append(place[home[np.argsort(-scores)[:min(k, len(vectors) - 1)]]])
-    needed = np.sort(np.concatenate(needed))
-    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1 if len(needed) else leaves
-
-
 def _matrix(vectors: pa.Array, dim: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
 
 
+def calibrate(tree: Tree, filed: DataFrame, names: list, queries: np.ndarray, k: int, recall: float) -> int:
+    """Leaves to visit so that ``queries`` find ``recall`` of their ``k`` nearest in ``filed``, on average.
+
+    ``filed`` has ``id, vector, leaf``. Every task keeps the ``k`` nearest of each query among its own rows.
+    """
+    rows_of = {name: row for row, name in enumerate(names)}
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = queries @ _matrix(batch.column(1), queries.shape[1]).T
+            for place, name in enumerate(batch.column(0).to_pylist()):
+                if name in rows_of:  # a query is not its own neighbour
+                    scores[rows_of[name], place] = -np.inf
+            best = np.argsort(-scores, axis=1)[:, :k]
+            leaves = batch.column(2).to_numpy()[best]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.arange(len(queries)), best.shape[1])), pa.array(leaves.ravel()),
+                 pa.array(np.take_along_axis(scores, best, 1).ravel())], ["query", "leaf", "score"])
+
+    found = filed.mapInArrow(nearest, "query long, leaf long, score double").where(F.col("score") > float("-inf"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.col("score").desc(), "leaf"))
+    true = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "leaf").collect()
+    places = [{leaf: place for place, leaf in enumerate(best_leaves(tree, np.append(query, 0)))} for query in queries]
+    needed = sorted(places[query][leaf] for query, leaf in true)
+    return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] + 1 if needed else len(tree.leaves)
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, vector`` of the rows with an id whose vector is whole, finite and not zero."""
     v = F.col("vector")
@@ -137,15 +152,16 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
     kind = table.schema[id_col].dataType.simpleString()
     out = f"query_id {kind}, id {kind}, score double"
     vectors = usable_vectors(table, id_col, vector_col)
-    facts = vectors.agg(F.mode(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()
+    facts = vectors.agg(F.mode(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)),
+                        F.count(F.lit(1))).first()
     dim, longest = facts[0] or 0, float(np.sqrt(facts[1] or 0)) * (1 + 1e-9)
     vectors = vectors.where(F.size("vector") == dim)
-    points = np.array([r[0] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()])
-    if not len(points):
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()
+    if not sample:
         return table.sparkSession.createDataFrame([], f"query_id {kind}, rank int, id {kind}, score double")
-    lifted = _lifted(points, longest)
-    tree = fit_tree(lifted)
-    visits = calibrate(tree, points, lifted, k, recall)
+    points = np.array([row["vector"] for row in sample])
+    leaf_rows = min(max(LEAF_ROWS * len(points) / facts[2], LEAST_ROWS), MOST_ROWS)
+    tree = fit_tree(_lifted(points, longest), leaf_rows)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,6 +169,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["id", "vector", "leaf"])
 
     filed = vectors.mapInArrow(file, f"id {kind}, vector array<double>, leaf long").checkpoint()
+    visits = calibrate(tree, filed, [row["id"] for row in sample[:TRIAL_QUERIES]], points[:TRIAL_QUERIES], k, recall)
     counts = dict(filed.groupBy("leaf").count().collect())  # one row per leaf of the bounded tree
     blocks = {leaf: -(-n // BLOCK_ROWS) for leaf, n in counts.items()}
     cut = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])
@@ -174,6 +191,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
 
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == dim).mapInArrow(
         route, f"query_id {kind}, query array<double>, leaf long, block long")
+    parts = max(1, -(-queries.count() // BLOCK_QUERIES))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
 
     def compare(searches: pa.Table, block: pa.Table) -> pa.Table:
         found = []
@@ -186,7 +205,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
                 for name, query, rough in zip(names[at:at + 64], asked[at:at + 64], asked[at:at + 64] @ data.T, strict=True):
                     rough[ids == name] = -np.inf
                     least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-                    close = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
+                    slack = 1e-12 * longest * np.linalg.norm(query)  # what rounding can change
+                    close = np.flatnonzero((rough >= least - slack) & (rough > -np.inf))
                     # Summed anew in a fixed order, so that equal vectors have equal scores everywhere.
                     scores = (data[close] * query).sum(1)
                     best = _top(scores, ids[close], k)
@@ -197,7 +217,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
     id_type = pa.string() if kind == "string" else pa.int64() if kind == "bigint" else pa.int32()
     types = [id_type, id_type, pa.float64()]
     placed = filed.withColumn("block", F.pmod(F.xxhash64("id"), cut[F.col("leaf")]))
-    found = asked.groupBy("leaf", "block").cogroup(placed.groupBy("leaf", "block")).applyInArrow(compare, out)
+    placed = placed.withColumn("part", F.explode(F.array(*[F.lit(n).cast("long") for n in range(parts)])))
+    keys = ["leaf", "block", "part"]
+    found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInArrow(compare, out)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
