@@ -10,6 +10,8 @@ several different contexts, discloses it and is reported for removal too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Words on each side that make up a context, and characters searched for those around a protected value.
 CONTEXT_WORDS, CONTEXT_CHARS = 5, 120
 TERM = r"[\p{L}\p{N}]{3,}+"
+#: Texts are cut into pieces of this length to look up contexts; matches are placed in blocks of this many.
+PIECE_CHARS, BLOCK = 1024, 256
+PIECE = rf"(?s).{{1,{PIECE_CHARS}}}"
 #: A term discloses a value if at least this share of its documents hold the value, in this many
 #: different contexts, and if it gives this much information on the value, in bits.
 LEAST_SHARE, LEAST_CONTEXTS, LEAST_BITS = 0.8, 3, 4.0
@@ -58,23 +63,41 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as an array of ``start, value``, in code points from the start.
 
-    The stretches between matches give their places.
+    The stretches between matches give their places. Their lengths are summed
+    in blocks, so that texts with very many matches take little more time for each.
     """
     kind = "array<struct<start:int,value:string>>"
     pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
                        lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
 
+    def after(at: Column, pair: Column) -> Column:
+        return at + pair.gap + F.coalesce(F.length(pair.value), F.lit(0))
+
     def step(state: Column, pair: Column) -> Column:
-        start = state.at + pair.gap
-        match = F.when(pair.value.isNotNull(), F.array(F.struct(start.alias("start"), pair.value.alias("value"))))
-        return F.struct((start + F.coalesce(F.length(pair.value), F.lit(0))).alias("at"),
+        match = F.when(pair.value.isNotNull(), F.array(F.struct((state.at + pair.gap).alias("start"), pair.value.alias("value"))))
+        return F.struct(after(state.at, pair).alias("at"),
                         F.concat(state.found, F.coalesce(match, F.array()).cast(kind)).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-    return F.aggregate(pairs, begin, step, lambda state: state.found)
+    def block(state: Column, number: Column) -> Column:
+        return F.concat(state, F.array(F.element_at(state, -1) + number))
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), after))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), block)
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda b, start: F.aggregate(
+            b, F.struct(start.alias("at"), F.array().cast(kind).alias("found")), step, lambda state: state.found)))
+
+    blocks = once(pairs, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: F.slice(p, first, F.lit(BLOCK))))
+    return once(blocks, placed)
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -87,22 +110,31 @@ def _matches(text: Column, kind: str) -> Column:
         (m.start + F.length(m.value)).alias("end"), m.value.alias("value")))
 
 
-def _context(text: Column, match: Column) -> Column:
+def _cut(pieces: Column, start: Column, length: Column) -> Column:
+    """Up to :data:`CONTEXT_CHARS` characters of a text, given in ``pieces``, without reading it from its start."""
+    piece = F.floor(start / PIECE_CHARS).cast("int")
+    both = F.concat(F.coalesce(F.get(pieces, piece), F.lit("")), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+    return F.substring(both, start % PIECE_CHARS + 1, length)
+
+
+def _context(pieces: Column, match: Column) -> Column:
     """The terms around a match as ``value, term, context, start, end``, with hashes for all words."""
     first = F.greatest(match.start - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(text, first + 1, match.start - first)
-    after = F.substring(text, match.end + 1, F.lit(CONTEXT_CHARS))
-    left, right = located(before, TERM), located(after, TERM)
+    left = located(_cut(pieces, first, match.start - first), TERM)
+    right = located(_cut(pieces, match.end, F.lit(CONTEXT_CHARS)), TERM)
     # A term at the outer edge may be cut off.
     left = F.filter(left, lambda t: (t.start > 0) | (first == 0))
     right = F.filter(right, lambda t: t.start + F.length(t.value) < CONTEXT_CHARS)
     near = F.concat(
         F.transform(F.slice(F.reverse(left), 1, CONTEXT_WORDS), lambda t: F.struct((first + t.start).alias("start"), t.value.alias("value"))),
         F.transform(F.slice(right, 1, CONTEXT_WORDS), lambda t: F.struct((match.end + t.start).alias("start"), t.value.alias("value"))))
-    around = F.xxhash64(F.concat_ws(" ", F.transform(near, lambda t: t.value)))
-    return F.transform(near, lambda t: F.struct(
-        F.xxhash64(F.lower(match.value)).alias("value"), F.xxhash64(F.lower(t.value)).alias("term"),
-        around.alias("context"), t.start.alias("start"), (t.start + F.length(t.value)).alias("end")))
+
+    def described(terms: Column) -> Column:
+        return once(F.xxhash64(F.concat_ws(" ", F.transform(terms, lambda t: t.value))), lambda around: F.transform(terms, lambda t: F.struct(
+            F.xxhash64(F.lower(match.value)).alias("value"), F.xxhash64(F.lower(t.value)).alias("term"),
+            around.alias("context"), t.start.alias("start"), (t.start + F.length(t.value)).alias("end"))))
+
+    return once(near, described)
 
 
 def _words(text: Column) -> Column:
@@ -161,7 +193,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                                 m.end.alias("end"))).cast(SPANS).alias("spans"),
         F.array_distinct(F.transform("found", lambda m: F.xxhash64(F.lower(m.value)))).alias("values"),
         F.when(F.size("found") > 0, _words(F.col("text"))).alias("words"),
-        F.flatten(F.transform("found", lambda m: _context(F.col("text"), m))).alias("near")).checkpoint()
+        F.when(F.size("found") > 0, once(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)), lambda pieces: F.flatten(
+            F.transform("found", lambda m: _context(pieces, m))))).alias("near")).checkpoint()
     near = found.select("row", F.inline("near"))
     values = found.select("row", F.explode("values").alias("value"))
     # A value needs as many contexts, or documents, as a term that discloses it.
