@@ -16,10 +16,20 @@ from lectern.operators import requests as rq_ops
 from lectern.operators.joins import lookup_join
 
 
+def note_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct add-note requests with ``status``, ``error`` and their fields ``id, video, nota``."""
+    return rq_ops.settled(rq_ops.fields(requests, "add_note", ["received_at", "id", "video", "nota"], dedupe))
+
+
 def note_outcomes(requests: DataFrame, stored: DataFrame, dedupe: bool = True, **join_opts) -> DataFrame:
     """``request_id, received_at, status, error, note_id, video, nota, accepted`` per distinct
     add-note request, given the notes already ``stored``."""
-    v = rq_ops.settled(rq_ops.fields(requests, "add_note", ["received_at", "id", "video", "nota"], dedupe))
+    return decided(note_requests(requests, dedupe), stored, **join_opts)
+
+
+def decided(v: DataFrame, stored: DataFrame, **join_opts) -> DataFrame:
+    """The outcomes of :func:`note_requests` rows ``v``; ``stored`` needs to hold only the stored
+    notes that have one of their ids."""
     valid = v.where(F.col("status") == 200)
     taken = stored.select(F.col("_id").alias("id")).distinct()
     fresh = lookup_join(valid.select("request_id", "id"), taken, ["id"], "left_anti", **join_opts)

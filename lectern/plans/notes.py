@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,42 +10,50 @@ from lectern.operators import notes as nt
 from lectern.operators import tags as tg
 from lectern.plans.requests import scalar_text_sql, validated_requests_sql
 from lectern.session import scratch_path
+from lectern.sources.parted import PartedStore, scattered
+from lectern.sources.store import is_published, publish
 from lectern.sources.tables import Sources
 
 
 class NoteStore:
-    """An append-only note collection: the original notes plus one folder per ingested batch.
+    """An append-only note collection: the original notes plus the notes of each ingested batch.
 
-    Re-applying a batch overwrites that batch's own folder and leaves it out of
+    Re-applying a batch replaces that batch's own notes and leaves them out of
     the taken-id check, so a replay adds nothing and changes nothing.
+
+    Ingested notes are split by a hash of their id, and a batch reads only the
+    parts that can hold its ids. The original notes are read whole, which suits
+    a job that runs once; :meth:`split_originals` takes them into the parts too,
+    for jobs that apply many batches.
     """
 
+    ORIGINALS = "original"
+
     def __init__(self, spark: SparkSession, base: DataFrame, root: str):
         self.spark = spark
         self.base = base.select("_id", "id_video", "testo")
         self.root = root.rstrip("/")
+        self.parts = PartedStore(spark, f"{self.root}/batches", "_id string, id_video string, testo string", "_id",
+                                 scattered("_id"))
+
+    def split_originals(self) -> None:
+        """Copy the original notes into the parts, once in the life of the store."""
+        if self.base is not None and not is_published(self.spark, f"{self.root}/split"):
+            self.parts.append(self.base, self.ORIGINALS)
+            # Only this record makes the copy count, so one that was cut short is made again.
+            publish(self.spark.createDataFrame([(self.ORIGINALS,)], "batch string"), f"{self.root}/split")
+        self.base = None
 
-    def _batches(self, exclude: str | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema("_id string, id_video string, testo string, batch string").parquet(
-                f"{self.root}/batches")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None  # no batch applied yet
-        if exclude is not None:
-            df = df.where(F.col("batch") != exclude)
-        return df.drop("batch")
-
-    def notes(self, exclude_batch: str | None = None) -> DataFrame:
-        extra = self._batches(exclude_batch)
-        return self.base if extra is None else self.base.unionByName(extra)
+    def notes(self) -> DataFrame:
+        return self.parts.rows() if self.base is None else self.base.unionByName(self.parts.rows())
 
     def apply(self, requests: DataFrame, batch: str, dedupe: bool = True) -> DataFrame:
         """Apply one batch of requests; write its accepted notes; return its outcomes."""
-        outcomes = nt.note_outcomes(requests, self.notes(exclude_batch=batch), dedupe).checkpoint()
-        (nt.accepted_notes(outcomes).write.mode("overwrite")
-         .parquet(f"{self.root}/batches/batch={batch}"))
+        asked = nt.note_requests(requests, dedupe)
+        near = self.parts.near(asked.where(F.col("status") == 200).select(F.col("id").alias("_id")), besides=batch)
+        stored = near if self.base is None else self.base.unionByName(near)
+        outcomes = nt.decided(asked, stored).checkpoint()
+        self.parts.append(nt.accepted_notes(outcomes), batch)
         return outcomes
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +47,22 @@ def publish(df: DataFrame, target: str, key: str | None = None, fmt: str = "parq
     return run_id
 
 
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether the collection at ``target`` has a complete run."""
+    try:
+        return bool(committed_runs(spark, target))
+    except FileNotFoundError:
+        return False
+
+
 def committed_runs(spark: SparkSession, target: str) -> list[Row]:
     """The newest complete run and the later changes to it, oldest first (one small row each)."""
-    commits = spark.read.schema(_COMMIT).json(f"{target}/_commits")
+    try:
+        commits = spark.read.schema(_COMMIT).json(f"{target}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no committed run at {target}") from error
     complete = commits.where(~F.coalesce("changes", F.lit(False))).agg(F.max("run_id")).first()[0]
     if complete is None:
         raise FileNotFoundError(f"no committed run at {target}")
