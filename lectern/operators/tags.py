@@ -8,8 +8,9 @@ the index is two flat tables instead:
   numbered in id order, which pages and lookups read directly;
 * totals   - ``(tag, talk_count, total_views)``: one row per tag, ranked.
 
-Nested documents are produced only with a cap on embedded talks
-(:func:`capped_entries`), while totals always cover every talk.
+Nested documents hold either all talks of a tag, in numbered parts of bounded
+size (:func:`tag_document_parts`), or a capped number of them
+(:func:`nested_tag_index`). Totals always cover every talk.
 """
 
 from __future__ import annotations
@@ -68,13 +69,49 @@ def ranked_tags(totals: DataFrame) -> DataFrame:
                        name="position")
 
 
+#: A talk as the tag index embeds it.
+VIDEO_FIELDS = ["video_id", "video_title", "speakers", "url", "description", "duration", "url_img", "viewedCount",
+                "tags", "related_videos"]
+
+
+def _videos(catalog: DataFrame) -> DataFrame:
+    """``id`` plus the VIDEO fields of each catalogue talk."""
+    named = catalog.where(F.col("_id").isNotNull()).withColumns(
+        {"id": F.col("_id"), "video_id": F.col("_id"), "video_title": F.col("title")})
+    return named.select("id", *VIDEO_FIELDS)
+
+
 def tag_entries(tags: DataFrame, talks: DataFrame, catalog: DataFrame) -> DataFrame:
     """The embedded talks of the tag index, flat: ``tag`` plus the VIDEO fields of each distinct
     catalogue talk of the tag (the null tag included)."""
-    docs = catalog.where(F.col("_id").isNotNull()).select(
-        F.col("_id").alias("id"), F.col("_id").alias("video_id"), F.col("title").alias("video_title"),
-        "speakers", "url", "description", "duration", "url_img", "viewedCount", "tags", "related_videos")
-    return tag_members(tags, talks).join(docs, "id", "inner").drop("id")
+    return tag_members(tags, talks).join(_videos(catalog), "id", "inner").drop("id")
+
+
+def tag_document_parts(tags: DataFrame, catalog: DataFrame, index: DataFrame, part_size: int = 200) -> DataFrame:
+    """Tag documents with every talk embedded: ``_id, part, parts, videos_list, talk_count,
+    total_views``, given the totals ``index`` (``_id, talk_count, total_views``).
+
+    A tag's talks, in id order, are dealt out over ``parts`` rows of at most
+    ``part_size`` talks each, numbered from 1, so no row grows with the
+    catalogue and the commonest tag is built by many tasks. Its ``videos_list``
+    parts joined in order are the full list. A tag without talks has one part
+    with an empty list.
+    """
+    if part_size <= 0:
+        raise ValueError("part_size must be positive")
+    videos = _videos(catalog)
+    # Only ids are numbered; the wide talk documents join afterwards.
+    placed = number_rows(tag_members(tags, videos.select("id")), order=["id"], group=["tag"], name="_at")
+    filled = (placed.withColumn("part", F.ceil(F.col("_at") / part_size).cast("int"))
+              .join(videos, "id")
+              .groupBy("tag", "part")
+              .agg(F.sort_array(F.collect_list(F.struct("_at", F.struct(*VIDEO_FIELDS).alias("v")))).alias("_l"))
+              .select("tag", "part", F.col("_l.v").alias("videos_list")))
+    numbered = index.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("talk_count") / part_size)).cast("int"))
+    every = numbered.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+    joined = every.join(filled, every["_id"].eqNullSafe(filled["tag"]) & (every["part"] == filled["part"]), "left")
+    return joined.select("_id", every["part"], "parts", F.coalesce("videos_list", F.array().cast(
+        filled.schema["videos_list"].dataType)).alias("videos_list"), "talk_count", "total_views")
 
 
 def capped_entries(tags: DataFrame, talks: DataFrame, related: DataFrame, cap: int = 10) -> DataFrame:
@@ -111,10 +148,8 @@ def nested_tag_index(entries: DataFrame, index: DataFrame, cap: int) -> DataFram
     if cap <= 0:
         raise ValueError("cap must be positive")
     w = Window.partitionBy("tag").orderBy(F.col("viewedCount").desc_nulls_last(), F.col("video_id").asc())
-    video_cols = ["video_id", "video_title", "speakers", "url", "description", "duration", "url_img",
-                  "viewedCount", "tags", "related_videos"]
     top = entries.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap)
-    lists = top.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("_r", F.struct(*video_cols).alias("v"))))
+    lists = top.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("_r", F.struct(*VIDEO_FIELDS).alias("v"))))
                                    .alias("_l"))
     lists = lists.select("tag", F.transform("_l", lambda x: x["v"]).alias("videos_list"))
     out = index.join(lists, index["_id"].eqNullSafe(lists["tag"]), "left")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from helpers import write_sources
+from lectern.operators import tags as tg
 from lectern.plans import catalog, refresh
 from lectern.sources import store
 from lectern.sources.csv import write_csv
+from lectern.sources.tables import Sources
 
 
 def test_publish_and_read_latest(spark, tmp_path):
@@ -26,6 +30,31 @@ def test_refresh_run_counts_what_it_stored(spark, sf001, tmp_path):
     assert report["catalog"][0] == built.where(F.col("_id").isNotNull()).count()
     stored = store.read_published(spark, f"{tmp_path}/catalog")
     assert rows_of_spark(stored) == rows_of_spark(built.where(F.col("_id").isNotNull()))
+    parts = store.read_published(spark, f"{tmp_path}/tag_documents")
+    assert rows_of_spark(parts) == rows_of_spark(refresh.build_tag_index(spark, sf001).where(F.col("_id").isNotNull()))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_tag_documents_in_parts_hold_every_talk(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    src = Sources(spark, folder)
+    built = catalog.build_catalog(spark, folder).where(F.col("_id").isNotNull()).checkpoint()
+    docs = {r["_id"]: r for r in built.collect()}
+    carried = defaultdict(set)
+    for r in src.table("tags", ["id", "tag"]).collect():
+        carried[r.tag] |= {r.id} & docs.keys()
+    index, _ = refresh.tag_index_tables(src.table("tags", ["id", "tag"]), built)
+    lists = defaultdict(list)
+    for r in tg.tag_document_parts(src.table("tags", ["id", "tag"]), built, index, part_size=3).orderBy("_id", "part").collect():
+        assert len(r.videos_list) <= 3 and r.part == len(lists[r["_id"]]) // 3 + 1
+        assert r.parts == max(1, -(-len(carried[r["_id"]]) // 3)) and r.talk_count == len(carried[r["_id"]])
+        assert r.total_views == sum(docs[i].viewedCount or 0 for i in carried[r["_id"]])
+        lists[r["_id"]] += r.videos_list
+    assert {tag: [v.video_id for v in videos] for tag, videos in lists.items()} == {
+        tag: sorted(ids) for tag, ids in carried.items()}
+    for v in lists[max(lists, key=lambda tag: len(lists[tag]))]:
+        doc = docs[v.video_id]
+        assert (v.video_title, v.tags, v.related_videos) == (doc.title, doc.tags, doc.related_videos)
 
 
 def test_json_export_parses_back(spark, odd_dir, tmp_path):
