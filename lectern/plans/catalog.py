@@ -138,8 +138,13 @@ SOURCE_KEY_PROFILE_SQL = " UNION ALL ".join(
 
 def talk_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compact card records for client lists: null speaker and url shown as empty text."""
-    c = _catalog(Sources(spark, source_dir))
-    return c.select(F.col("_id").alias("id"), "title", F.col("description").alias("details"),
+    src = Sources(spark, source_dir)
+    talks = cat.chosen_talks(src.talks)
+    # Talks without an id match no details and stay out of the join, where they would meet in one task.
+    described = talks.where(F.col("id").isNotNull()).join(
+        cat.chosen_details(src.details).select("id", "description"), "id", "left")
+    c = described.unionByName(talks.where(F.col("id").isNull()).withColumn("description", F.lit(None).cast("string")))
+    return c.select("id", "title", F.col("description").alias("details"),
                     F.coalesce("speakers", F.lit("")).alias("mainSpeaker"),
                     F.coalesce("url", F.lit("")).alias("url"))
 

@@ -46,11 +46,9 @@ def watch_next(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     v = rq_ops.settled(rq_ops.validate(src.table("api_requests", ["request_id", "endpoint", "body"]),
                                        "get_watch_next_by_idx"))
-    catalog = cat.build_catalog(src.talks, src.details, src.images, src.tags, src.related_videos)
-    docs = catalog.where(F.col("_id").isNotNull()).select(
-        F.col("_id").alias("id"), F.col("_id").alias("talk_id"), "related_videos")
-    ok = lookup_join(v.where(F.col("status") == 200).select("request_id", "status", "error", "id"), docs,
-                     ["id"], "left")
+    ok = v.where(F.col("status") == 200).select("request_id", "status", "error", "id")
+    docs = _watch_lists(src, ok.select("id").distinct())
+    ok = lookup_join(ok, docs.withColumn("talk_id", F.col("id")), ["id"], "left")
     rel_type = docs.schema["related_videos"].dataType
     bad = v.where(F.col("status") == 500).select(
         "request_id", "status", "error", F.lit(None).cast("string").alias("talk_id"),
@@ -70,6 +68,18 @@ def _enriched_for(src: Sources, ids: DataFrame, extra_talks: DataFrame | None =
                               src.related_videos.join(ids, "id", "left_semi"))
 
 
+def _watch_lists(src: Sources, asked: DataFrame) -> DataFrame:
+    """``id, related_videos`` as in the catalogue, for the talks among the distinct ids ``asked``.
+    Only their edges, and only talks that own a recommended slug, are joined."""
+    known = tg.talk_ids(src.table("talks", ["id"])).join(asked, "id", "left_semi").checkpoint()
+    related = src.table("related_videos", ["id", "related_id", "slug"]).join(known, "id", "left_semi")
+    edges = cat.recommendation_edges(related).checkpoint()
+    owners = src.talks.join(edges.select("slug").distinct(), "slug", "left_semi").checkpoint()
+    owner_ids = owners.where(F.col("id").isNotNull()).select("id").distinct()
+    enriched = _enriched_for(src, owner_ids, owners.where(F.col("id").isNull()))
+    return known.join(cat.nested_recommendations(enriched, edges, edges_ready=True), "id", "left")
+
+
 def talk_page_for_tag(spark: SparkSession, source_dir: str, tag: str = "technology", page: int = 2,
                       size: int = 10) -> DataFrame:
     """One page of catalogue talks carrying ``tag`` (single request given as arguments).

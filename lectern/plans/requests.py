@@ -39,22 +39,20 @@ FROM api_requests GROUP BY request_id
 """
 
 
-def split_requests(requests: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
-    """Write fit-to-serve requests to ``clean_target`` and invalid ones with their reason to
-    ``quarantine_target``; return the quarantine as stored. Every distinct request lands in
-    exactly one of them."""
-    v = rq_ops.validate(requests).select("request_id", "endpoint", "received_at", "body", "status",
-                                         F.col("error").alias("reason"))
-    spark = requests.sparkSession
-    v.where(F.col("status") == 200).drop("status", "reason").write.mode("overwrite").parquet(clean_target)
-    v.where(F.col("status") == 500).drop("status").write.mode("overwrite").parquet(quarantine_target)
-    return spark.read.parquet(quarantine_target)
+def split_requests(requests: DataFrame, target: str) -> DataFrame:
+    """Write every distinct request below ``target``: to ``outcome=clean`` when it is fit to serve, to
+    ``outcome=quarantine`` with its reason when not. Returns the quarantine as stored."""
+    v = rq_ops.validate(requests).select(
+        "request_id", "endpoint", "received_at", "body", F.col("error").alias("reason"),
+        F.when(F.col("status") == 200, "clean").otherwise("quarantine").alias("outcome"))
+    v.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    stored = requests.sparkSession.read.schema(v.schema).parquet(target)
+    return stored.where(F.col("outcome") == "quarantine").drop("outcome")
 
 
 def request_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invalid requests with their reason; clean requests go to a sibling folder."""
-    base = scratch_path(spark, "request_quarantine")
-    return split_requests(_requests(spark, source_dir), f"{base}/clean", f"{base}/quarantine")
+    return split_requests(_requests(spark, source_dir), scratch_path(spark, "request_quarantine"))
 
 
 def shareable_requests(requests: DataFrame, accounts: DataFrame, key: DataFrame) -> DataFrame:
