@@ -10,7 +10,7 @@ from lectern.operators import notes as nt
 from lectern.operators import tags as tg
 from lectern.plans.requests import scalar_text_sql, validated_requests_sql
 from lectern.session import scratch_path
-from lectern.sources.parted import PartedStore, scattered
+from lectern.sources.parted import PARTS, PartedStore, scattered
 from lectern.sources.store import is_published, publish
 from lectern.sources.tables import Sources
 
@@ -24,17 +24,18 @@ class NoteStore:
     Ingested notes are split by a hash of their id, and a batch reads only the
     parts that can hold its ids. The original notes are read whole, which suits
     a job that runs once; :meth:`split_originals` takes them into the parts too,
-    for jobs that apply many batches.
+    for jobs that apply many batches. ``parts`` is fixed for the life of a store;
+    choose it well above the number of notes in a usual batch.
     """
 
     ORIGINALS = "original"
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, parts: int = PARTS):
         self.spark = spark
         self.base = base.select("_id", "id_video", "testo")
         self.root = root.rstrip("/")
         self.parts = PartedStore(spark, f"{self.root}/batches", "_id string, id_video string, testo string", "_id",
-                                 scattered("_id"))
+                                 scattered("_id", parts))
 
     def split_originals(self) -> None:
         """Copy the original notes into the parts, once in the life of the store."""

@@ -3,8 +3,9 @@
 A job that must know whether a key is stored already would otherwise read the
 whole collection for every small batch. Here each row lies in the part that its
 key names, ``<root>/batch=<name>/part=<number>``, so a batch reads only the
-parts that can hold its own keys, and of those only the files whose key range
-fits (rows are sorted by key within a part).
+parts that can hold its own keys. That helps batches with fewer scattered keys
+than the store has parts, and any batch of neighbouring numbers; a larger batch
+of scattered keys still reads most parts, unless the store is given more.
 
 Appending a batch again replaces it, so a repeated attempt adds nothing.
 Batches leave small files behind; to merge them, append the rows of the store
@@ -45,25 +46,29 @@ class PartedStore:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows`` as ``batch``, replacing an earlier attempt at it."""
         placed = rows.withColumn("part", self.part)
-        (placed.repartitionByRange("part", self.key).sortWithinPartitions("part", self.key)
+        # Rebalancing gathers small parts in one task and spreads a large one over several.
+        (placed.hint("rebalance", "part").sortWithinPartitions("part", self.key)
          .write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/batch={batch}"))
 
-    def rows(self, besides: str | None = None, parts: list[int] | None = None) -> DataFrame:
-        """All rows, or those of some ``parts``, without the batch ``besides``."""
+    def _stored(self, besides: str | None) -> DataFrame | None:
         try:
             df = self.spark.read.schema(f"{self.schema}, batch string, part int").parquet(self.root)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], self.schema)  # nothing stored yet
-        if besides is not None:
-            df = df.where(F.col("batch") != besides)
-        if parts is not None:
-            df = df.where(F.col("part").isin(parts))
-        return df.drop("batch", "part")
+            return None  # nothing stored yet
+        return df if besides is None else df.where(F.col("batch") != besides)
+
+    def rows(self, besides: str | None = None) -> DataFrame:
+        """All rows, without the batch ``besides``."""
+        df = self._stored(besides)
+        return self.spark.createDataFrame([], self.schema) if df is None else df.drop("batch", "part")
 
     def near(self, keys: DataFrame, besides: str | None = None) -> DataFrame:
         """The rows of all parts that may hold one of ``keys``, which has the column ``key``.
         The driver learns only the numbers of those parts."""
+        df = self._stored(besides)
+        if df is None:
+            return self.rows(besides)
         found = keys.select(self.part.alias("part")).distinct().collect()
-        return self.rows(besides, [row.part for row in found])
+        return df.where(F.col("part").isin([row.part for row in found])).drop("batch", "part")
