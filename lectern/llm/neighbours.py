@@ -25,6 +25,8 @@ SAMPLE_ROWS, TRIAL_QUERIES = 20_000, 200
 BRANCHES, LEAF_ROWS, LEAST_ROWS, MOST_ROWS = 8, 250, 20, 100
 #: Vectors, and queries, compared in one task.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 100_000
+#: Copies of queries that leave a task at a time.
+ROUTED_ROWS = 10_000
 
 
 class Tree(NamedTuple):
@@ -130,6 +132,33 @@ def calibrate(tree: Tree, filed: DataFrame, names: list, queries: np.ndarray, k:
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] + 1 if needed else len(tree.leaves)
 
 
+def routed(batch: pa.RecordBatch, tree: Tree, visits: int, k: int, counts: dict[int, int],
+           blocks: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """``query_id, query, leaf, block`` for the queries ``id, vector`` of ``batch``: the blocks of the leaves each one visits.
+
+    A query is copied for every block, so they leave in batches of at most ``ROUTED_ROWS`` rows, however many leaves there are.
+    """
+    names = ["query_id", "query", "leaf", "block"]
+    rows, leaves, parts = [], [], []
+
+    def copies() -> pa.RecordBatch:
+        part = batch.take(pa.array(rows, pa.int64()))
+        return pa.RecordBatch.from_arrays([*part.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], names)
+
+    for row, query in enumerate(_matrix(batch.column(1), tree.centres.shape[1] - 1)):
+        seen = 0
+        for visit, leaf in enumerate(best_leaves(tree, np.append(query, 0))):
+            if visit >= visits and seen > k:  # one may be the query itself
+                break
+            seen += counts.get(leaf, 0)
+            for part in range(blocks.get(leaf, 0)):
+                rows.append(row), leaves.append(leaf), parts.append(part)
+                if len(rows) == ROUTED_ROWS:
+                    yield copies()
+                    rows, leaves, parts = [], [], []
+    yield copies()
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, vector`` of the rows with an id whose vector is whole, finite and not zero."""
     v = F.col("vector")
@@ -176,18 +205,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20, recall
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves, parts = [], [], []
-            for row, query in enumerate(_matrix(batch.column(1), dim)):
-                seen = 0
-                for visit, leaf in enumerate(best_leaves(tree, np.append(query, 0))):
-                    if visit >= visits and seen > k:  # one may be the query itself
-                        break
-                    seen += counts.get(leaf, 0)
-                    for part in range(blocks.get(leaf, 0)):
-                        rows.append(row), leaves.append(leaf), parts.append(part)
-            part = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())],
-                                             ["query_id", "query", "leaf", "block"])
+            yield from routed(batch, tree, visits, k, counts, blocks)
 
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == dim).mapInArrow(
         route, f"query_id {kind}, query array<double>, leaf long, block long")
