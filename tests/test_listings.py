@@ -16,7 +16,11 @@ from lectern.plans.lookups import talk_impressions, talks_by_tag, watch_next
 from lectern.plans.quality import repair_recommendations
 
 
-def test_tag_sets_equal_plain_set_operations(spark):
+@pytest.mark.parametrize(("ranges", "task_sets"), [(bitmaps.RANGES, bitmaps.TASK_SETS), (2, 9)])
+def test_tag_sets_equal_plain_set_operations(spark, monkeypatch, ranges, task_sets):
+    # Few ranges hold several bitmaps each, as in a large catalogue.
+    monkeypatch.setattr(bitmaps, "RANGES", ranges)
+    monkeypatch.setattr(bitmaps, "TASK_SETS", task_sets)
     rnd = random.Random(8)
     talks = sorted((str(i) for i in range(70_000)), key=str)  # more than two bitmaps
     carried = {"common": set(talks[::2]), "late": set(talks[66_000:66_050]), "rare": {talks[0], talks[40_000]}, "odd": set(rnd.sample(talks, 900))}
