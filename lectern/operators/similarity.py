@@ -31,9 +31,9 @@ def smallest_ids(sets: DataFrame, k: int) -> DataFrame:
 
 
 def with_set_ids(distinct_sets: DataFrame) -> DataFrame:
-    """Add ``sid``, a dense integer id per distinct set, so later joins and groupings key on
-    a number instead of an array."""
-    return number_rows(distinct_sets, order=["tset"], name="sid")
+    """Add ``sid``, a dense integer id per distinct set in the order of its smallest talk id, so
+    later joins, groupings and ties use a number instead of an array or a text."""
+    return number_rows(distinct_sets, order=[F.get("ids", 0)], name="sid")
 
 
 def set_pairs(distinct_sets: DataFrame) -> DataFrame:
@@ -51,49 +51,57 @@ def set_pairs(distinct_sets: DataFrame) -> DataFrame:
 
 def _subsets(arr):
     """All non-empty subsets of a short array, each in the array's order."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(arr)).cast("int") - 1)
-    return F.transform(masks, lambda m: F.filter(
-        arr, lambda x, i: F.floor(m / F.pow(F.lit(2), i)).cast("int") % 2 == 1))
+    none = F.array(F.array().cast("array<int>"))
+    every = F.aggregate(arr, none, lambda found, x: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(x)))))
+    return F.slice(every, F.lit(2), F.size(every))
 
 
 def candidate_sets(distinct_sets: DataFrame, k: int, max_hot_tags: int = 8, hot_min_sets: int = 64) -> DataFrame:
-    """``a, b, jaccard, bmin`` for each distinct set ``a``: candidate sets ``b`` that include
-    its ``k + 1`` most similar other sets (by Jaccard, then smallest member id ``bmin``).
-
-    Pairs sharing a tag outside the few most frequent ("hot") tags are
-    enumerated through those tags' inverted lists, with exact shared counts.
-    Pairs sharing only hot tags are not enumerated: for every subset ``S`` of
-    hot tags it is enough to keep the ``k + 2`` smallest sets (by size, then
-    ``bmin``) containing ``S``, because every other such set ranks behind at
-    least ``k + 1`` of them for any probing set. So the most common tag never
-    produces all pairs of the sets that carry it.
+    """``a, b, jaccard`` for each distinct set ``a``: candidate sets ``b`` that include its
+    ``k + 1`` most similar other sets (by Jaccard, then ``sid``).
+
+    Pairs that share only common tags are not enumerated. For every subset
+    ``S`` of common tags it is enough to keep the ``k + 2`` smallest sets (by
+    size, then ``sid``) containing ``S``, because every other such set ranks
+    behind at least ``k + 1`` of them for any set that shares ``S`` with it. So
+    the work grows with the number of sets, not of their pairs.
+
+    Subsets are taken of at most ``max_hot_tags`` tags of a set, the most
+    common ones. Its other tags, and tags of fewer than ``hot_min_sets`` sets,
+    are compared with all sets that carry them. For pairs found through a
+    subset, ``jaccard`` counts the tags of that subset only; the best subset of
+    each of the ``k + 1`` most similar sets gives the true value.
     """
-    ds = distinct_sets.select("sid", "tset", "n", "bmin")
-    inv = ds.select("sid", F.explode("tset").alias("tag"))
-    sizes = inv.groupBy("tag").agg(F.count(F.lit(1)).alias("_len"))
-    hot_tags = [r["tag"] for r in sizes.where(F.col("_len") >= hot_min_sets)
-                .orderBy(F.col("_len").desc(), F.col("tag").asc()).limit(max_hot_tags).collect()]
-    hot = F.array(*[F.lit(t) for t in hot_tags]).cast("array<string>")
-    ds = ds.withColumn("hset", F.array_intersect("tset", hot))
-
-    cold = ds.select("sid", "n", "bmin", "hset", F.explode(F.array_except("tset", hot)).alias("tag"))
-    a = cold.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.col("hset").alias("ha"), "tag")
-    b = cold.select(F.col("sid").alias("b"), F.col("n").alias("nb"), F.col("hset").alias("hb"), "bmin", "tag")
-    hits = (a.join(b, "tag").where(F.col("a") != F.col("b"))
-            .groupBy("a", "b", "na", "nb", "ha", "hb", "bmin").agg(F.count(F.lit(1)).alias("_cold")))
-    shared = F.col("_cold") + F.size(F.array_intersect("ha", "hb"))
-    cold_pairs = hits.select("a", "b", (shared / (F.col("na") + F.col("nb") - shared)).alias("jaccard"), "bmin")
-
-    with_hot = ds.where(F.size("hset") > 0).select("sid", "tset", "n", "bmin", F.explode(_subsets(F.col("hset"))).alias("s"))
-    w = Window.partitionBy("s").orderBy(F.col("n").asc(), F.col("bmin").asc())
-    lists = (with_hot.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 2)
-             .select("s", F.col("sid").alias("b"), F.col("tset").alias("tb"), F.col("n").alias("nb"), "bmin"))
-    probes = with_hot.select(F.col("sid").alias("a"), F.col("tset").alias("ta"), F.col("n").alias("na"), "s")
-    inter = F.size(F.array_intersect("ta", "tb"))
-    hot_pairs = (probes.join(lists, "s").where(F.col("a") != F.col("b"))
-                 .select("a", "b", (inter / (F.col("na") + F.col("nb") - inter)).alias("jaccard"), "bmin"))
-    both = cold_pairs.unionByName(hot_pairs)
-    return both.groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"), F.min("bmin").alias("bmin"))
+    members = distinct_sets.select("sid", "n", F.explode("tset").alias("tag"))
+    sizes = members.groupBy("tag").agg(F.count(F.lit(1)).alias("_sets"))
+    # Common tags have small codes.
+    codes = number_rows(sizes, order=[F.col("_sets").desc(), "tag"], name="code").checkpoint()
+    common = codes.where(F.col("_sets") >= hot_min_sets).count()
+    coded = lookup_join(members, codes.select("tag", "code"), ["tag"], "inner").groupBy("sid", "n").agg(
+        F.sort_array(F.collect_list("code")).alias("codes"))
+    head = F.slice(F.filter("codes", lambda c: c <= common), 1, max_hot_tags)
+    coded = coded.withColumn("head", head).checkpoint()
+
+    subsets = coded.where(F.size("head") > 0).select("sid", "n", F.explode(_subsets(F.col("head"))).alias("s"))
+    smallest = Window.partitionBy("s").orderBy("n", "sid")
+    lists = (subsets.withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= k + 2)
+             .groupBy("s").agg(F.collect_list(F.struct(F.col("sid").alias("b"), F.col("n").alias("nb"))).alias("_l")))
+    shared = F.size("s")
+    through_subsets = lookup_join(subsets, lists, ["s"], "inner").select(
+        F.col("sid").alias("a"), F.col("n").alias("na"), "s", F.inline("_l")).where(F.col("a") != F.col("b")).select(
+        "a", "b", (shared / (F.col("na") + F.col("nb") - shared)).alias("jaccard"))
+
+    every = coded.select(F.col("sid").alias("b"), F.col("n").alias("nb"), F.col("codes").alias("cb"), F.explode("codes").alias("code"))
+    rest = coded.select(F.col("sid").alias("a"), F.col("n").alias("na"), F.col("codes").alias("ca"),
+                        F.explode(F.array_except("codes", "head")).alias("code"))
+    shared = F.size(F.array_intersect("ca", "cb"))
+    through_rest = rest.join(every, "code").where(F.col("a") != F.col("b")).select(
+        "a", "b", (shared / (F.col("na") + F.col("nb") - shared)).alias("jaccard"))
+    # Either set of a pair may be the one whose other tags include a shared one.
+    through_rest = through_rest.select(F.explode(F.array(
+        F.struct("a", "b", "jaccard"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "jaccard"))).alias("p")).select("p.*")
+    both = through_subsets.unionByName(through_rest)
+    return both.repartition("a").groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
 
 
 def top_similar(sets: DataFrame, k: int = 5, **hot_opts) -> DataFrame:
@@ -106,9 +114,9 @@ def top_similar(sets: DataFrame, k: int = 5, **hot_opts) -> DataFrame:
     ranked ahead of it. So candidates are cut to those sets before their ids
     are expanded, and the cut loses nothing.
     """
-    firsts = with_set_ids(smallest_ids(sets, k + 1)).withColumn("bmin", F.get("ids", 0)).checkpoint()
+    firsts = with_set_ids(smallest_ids(sets, k + 1)).checkpoint()
     scored = candidate_sets(firsts, k, **hot_opts)
-    wb = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("bmin").asc())
+    wb = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("b").asc())
     near = scored.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= k + 1)
     others = near.join(firsts.select(F.col("sid").alias("b"), "ids"), "b").select(
         "a", "jaccard", F.explode("ids").alias("other_id"))

@@ -7,8 +7,9 @@ import itertools
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from lectern.operators.similarity import near_duplicate_pairs
+from lectern.operators.similarity import candidate_sets, near_duplicate_pairs, smallest_ids, with_set_ids
 from lectern.plans import similarity, tags
 
 
@@ -58,3 +59,13 @@ def test_top_similar_exact_when_hot_tags_are_pruned(spark, odd_dir, hot):
     from lectern.plans.similarity import SIMILAR_TALKS_BY_TAGS_SQL, _sets
     got = rows_of_spark(top_similar(_sets(spark, odd_dir), 5, **hot))
     assert got == rows_of_duck(duck(odd_dir), SIMILAR_TALKS_BY_TAGS_SQL)
+
+
+def test_candidates_grow_with_the_sets_not_with_their_pairs(spark):
+    # Made-up sets: any two of 40 tags, so that every tag is common and 78 or more sets share one with each set.
+    pairs = list(itertools.combinations([f"t{i:02}" for i in range(40)], 2))
+    sets = spark.createDataFrame([(f"{i:03}", list(p), 2) for i, p in enumerate(pairs)], "id string, tset array<string>, n int")
+    distinct = with_set_ids(smallest_ids(sets, 3)).withColumn("bmin", F.get("ids", 0))
+    found = collections.Counter(r.a for r in candidate_sets(distinct, k=2, hot_min_sets=10).select("a").collect())
+    # A set has three subsets, and each gives four sets at most.
+    assert len(found) == len(pairs) and max(found.values()) <= 12
