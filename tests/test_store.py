@@ -12,6 +12,7 @@ from conftest import rows_of_spark
 from helpers import write_sources
 from lectern.operators import tags as tg
 from lectern.plans import catalog, refresh
+from lectern.schemas import CATALOG
 from lectern.sources import store
 from lectern.sources.csv import write_csv
 from lectern.sources.tables import Sources
@@ -103,3 +104,20 @@ def test_upsert_labels_changes(spark):
     got = {r["_id"]: r.change for r in refresh.upsert_catalog(stored, fresh).collect()}
     assert got == {"1": "unchanged", "2": "update", "3": "keep", "4": "insert"}
     assert "3" not in {r["_id"] for r in refresh.upsert_catalog(stored, fresh, retire_missing=True).collect()}
+
+
+def _made_up_catalog(spark):
+    rows = [(str(i), f"title {i}") for i in range(30)]
+    documents = spark.createDataFrame(rows, "_id string, title string").repartition(3)
+    return documents.select(*[F.col(f.name) if f.name in documents.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in CATALOG.fields])
+
+
+def test_finished_tag_documents_are_not_moved_again(spark):
+    tags = spark.createDataFrame([(str(i), t) for i in range(30) for t in ("a", None)], "id string, tag string")
+    index = spark.createDataFrame([("a", 30, 0), ("unused", 0, 0)], "_id string, talk_count bigint, total_views bigint")
+    parts = tg.tag_document_parts(tags, _made_up_catalog(spark), index, part_size=20)
+    assert sorted((r["_id"], r.part, r.parts, len(r.videos_list)) for r in parts.collect()) == [
+        ("a", 1, 2, 20), ("a", 2, 2, 10), ("unused", 1, 1, 0)]
+    after = parts._jdf.queryExecution().sparkPlan().toString().split("Aggregate")[0]
+    assert "Join" not in after
