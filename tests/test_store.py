@@ -113,6 +113,13 @@ def _made_up_catalog(spark):
                               for f in CATALOG.fields])
 
 
+def test_placed_rows_are_stored_where_they_are(spark, tmp_path):
+    documents = _made_up_catalog(spark)
+    store.publish(documents, str(tmp_path / "c"), key="_id", placed=True)
+    stored = store.read_published(spark, str(tmp_path / "c"))
+    assert len(stored.inputFiles()) == 3 and rows_of_spark(stored) == rows_of_spark(documents)
+
+
 def test_finished_tag_documents_are_not_moved_again(spark):
     tags = spark.createDataFrame([(str(i), t) for i in range(30) for t in ("a", None)], "id string, tag string")
     index = spark.createDataFrame([("a", 30, 0), ("unused", 0, 0)], "_id string, talk_count bigint, total_views bigint")
