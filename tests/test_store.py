@@ -128,3 +128,11 @@ def test_finished_tag_documents_are_not_moved_again(spark):
         ("a", 1, 2, 20), ("a", 2, 2, 10), ("unused", 1, 1, 0)]
     after = parts._jdf.queryExecution().sparkPlan().toString().split("Aggregate")[0]
     assert "Join" not in after
+
+
+def test_upsert_returns_what_it_stored(spark, sf001, tmp_path):
+    store.publish(_made_up_catalog(spark), str(tmp_path / "c"), key="_id")
+    merged = refresh.catalog_upsert(spark, sf001, str(tmp_path / "c"))
+    # The catalogue is not built again for the reader.
+    assert merged.inputFiles() and all("catalog_merge" in f for f in merged.inputFiles())
+    assert rows_of_spark(merged.drop("change")) == rows_of_spark(store.read_published(spark, str(tmp_path / "c")))
