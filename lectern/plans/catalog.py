@@ -99,9 +99,9 @@ def build_catalog(spark: SparkSession, source_dir: str, target: str | None = Non
     src = Sources(spark, source_dir)
     profile = cat.key_profile(src.table("talks", ["id"])).first()
     print(f"talk rows: {profile['total_rows']} total, {profile['keyed_rows']} keyed")
-    built = _catalog(src).checkpoint()
-    store.publish(built, target or scratch_path(spark, "catalog"), key="_id")
-    return built
+    target = target or scratch_path(spark, "catalog")
+    store.publish(_catalog(src), target, key="_id", placed=True)
+    return store.read_published(spark, target).unionByName(cat.documents_without_id(src.talks))
 
 
 BUILD_CATALOG_SQL = "WITH en AS (" + ENRICHED_TALKS_SQL + r"""),
