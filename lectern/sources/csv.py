@@ -22,10 +22,16 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None, columns: l
     return select_text_columns(df, name, columns) if (name or columns) else df
 
 
+#: Records of one written file at most: one task reads a whole file, as its values may span lines.
+FILE_RECORDS = 200_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV export with doubled-quote escaping and empty strings quoted,
     so that an empty value and a null stay distinguishable. Surrounding spaces are kept
-    (Spark's CSV writer trims them unless told otherwise)."""
+    (Spark's CSV writer trims them unless told otherwise). The export is a folder of files
+    with equal headers, none of which grows with the table."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("emptyValue", '""').option("nullValue", "").csv(path))
+     .option("emptyValue", '""').option("nullValue", "")
+     .option("maxRecordsPerFile", str(FILE_RECORDS)).csv(path))

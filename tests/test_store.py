@@ -13,7 +13,7 @@ from helpers import write_sources
 from lectern.operators import tags as tg
 from lectern.plans import catalog, refresh
 from lectern.schemas import CATALOG
-from lectern.sources import store
+from lectern.sources import csv, store
 from lectern.sources.csv import write_csv
 from lectern.sources.tables import Sources
 
@@ -136,3 +136,11 @@ def test_upsert_returns_what_it_stored(spark, sf001, tmp_path):
     # The catalogue is not built again for the reader.
     assert merged.inputFiles() and all("catalog_merge" in f for f in merged.inputFiles())
     assert rows_of_spark(merged.drop("change")) == rows_of_spark(store.read_published(spark, str(tmp_path / "c")))
+
+
+def test_csv_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_RECORDS", 4)
+    rows = spark.createDataFrame([(str(i), f'made-up "text",\nline {i}', None) for i in range(10)], "id string, slug string, url string")
+    csv.write_csv(rows.coalesce(1), str(tmp_path / "images.csv"))
+    read = csv.read_csv(spark, str(tmp_path / "images.csv"), name="images")
+    assert len(read.inputFiles()) == 3 and rows_of_spark(read) == rows_of_spark(rows)
