@@ -4,9 +4,11 @@ Two documents link when the Jaccard similarity of their sets of word shingles
 reaches a threshold. The join finds every link without comparing all pairs:
 
 1. Each set is cut into parts by hash value. Sets that may link differ in so
-   few shingles that at least one part must be the same in both, so documents
-   that share no part are never compared. Documents connected by equal parts
-   form a candidate group.
+   few shingles that several parts must be the same in both, so documents that
+   share fewer parts with others are never compared. Documents connected by
+   equal parts form a candidate group. Nearly all parts occur once. A first
+   pass sends only 32 bits of each to find those that occur again, and a
+   bitmap of these spares the others and their documents any further way.
 2. Each candidate group is searched with a signature tree. A node holds the
    OR of its documents' shingle bitmaps and their range of sizes; two trees
    are descended together and a pair of nodes is dropped as soon as its
@@ -26,12 +28,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.words import SPACED, hash_words, mix, slices
 from lectern.operators.graph import connected_components
 from lectern.operators.joins import lookup_join
+from lectern.session import shuffle_partitions
 
 #: Sizes of sets whose parts are cut alike lie within this factor.
 BAND = 1.25
@@ -41,6 +45,10 @@ BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 4_000
 MIN_SPLIT = 1_000
 #: Children of a tree node.
 FANOUT = 8
+#: Shingles of the documents whose parts one task compares when it looks for repeated ones.
+PART_SHINGLES = 5_000_000
+#: Bits of a bitmap per document, and the most it may have (32 MB), beyond which it only spares less.
+BITS_PER_DOC, MAX_BITS = 64, 1 << 28
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -88,13 +96,15 @@ def parts_of_band(band: int, similarity: float) -> tuple[int, int]:
     return 0, 0
 
 
-def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """``owners, keys``: hashed parts of each set such that two sets that link share a key.
+def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """``owners, keys, bands, needs``: hashed parts of each set such that two sets that link share
+    at least as many keys of one band as each of them needs there.
 
     Sets of sizes a <= b link only if they differ in at most ``d = (a + b) *
     (1 - s) / (1 + s)`` shingles. Cut into ``d + k`` parts by hash value, at
     least ``k`` parts are then equal. Empty parts give no key, because
-    unrelated sets share them, unless a set has ``k`` of them or more. Small
+    unrelated sets share them, unless a set has ``k`` of them or more; with
+    ``e`` empty parts, ``k - e`` of the equal ones are filled. Small
     sets give their smallest shingles instead: two sets that link share one of
     the ``n - s * n + 1`` smallest of each.
     """
@@ -103,7 +113,7 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
     low = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND)).astype(np.int64)
     # A set meets larger ones in its own band, and smaller ones in the bands that their sizes fall in.
     least = np.floor(np.log(np.maximum(sizes * similarity * (1 - 1e-9), 1)) / np.log(BAND)).astype(np.int64)
-    owners, keys = [], []
+    owners, keys, bands, needs = [], [], [], []
     for back in range(int((low - least).max(initial=0)) + 1):
         mine = filled[(low - back >= least)[filled]]
         band = low[mine] - back
@@ -114,7 +124,9 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
             n = n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1
             rows = np.repeat(bounds[small] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
             owners.append(np.repeat(small, n))
-            keys.append(mix(sets[rows] + mix(np.repeat(band[cuts[:, 0] == 0], n).astype(np.uint64))))
+            bands.append(np.repeat(band[cuts[:, 0] == 0], n))
+            keys.append(mix(sets[rows] + mix(bands[-1].astype(np.uint64))))
+            needs.append(np.ones(len(rows), np.int64))
         mine, band, cuts = mine[cuts[:, 0] > 0], band[cuts[:, 0] > 0], cuts[cuts[:, 0] > 0]
         if not len(mine):
             continue
@@ -134,9 +146,11 @@ def equal_parts(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tupl
         where = band[owner].astype(np.uint64) * np.uint64(1 << 32) + part
         owners.append(mine[owner])
         keys.append(mix(content + mix(where)))
+        bands.append(band[owner])
+        needs.append(np.maximum(spare - gaps, 1)[owner])
     if not owners:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    return np.concatenate(owners), np.concatenate(keys)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return tuple(np.concatenate(c) for c in (owners, keys, bands, needs))
 
 
 def _fingerprints(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,27 +177,75 @@ def _profiles(width: int):
     return run
 
 
-def _parts(width: int, similarity: float):
+def _batch_parts(texts: pa.Array, width: int, similarity: float) -> tuple[np.ndarray, ...]:
+    """:func:`equal_parts` of a batch of texts, only for the first one of those with equal sets."""
+    found, marks = [equal_parts(np.empty(0, np.uint64), np.zeros(1, np.int64), similarity)], np.zeros(len(texts), np.uint64)
+    for at, sets, bounds in shingle_sets(texts, width):
+        full, prints = _fingerprints(sets, bounds)
+        marks[full + at] = prints[0] ^ mix(prints[1])
+        owner, *rest = equal_parts(sets, bounds, similarity)
+        found.append((owner + at, *rest))
+    owners, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
+    _, first, copy = np.unique(marks, return_index=True, return_inverse=True)
+    lead = first[copy[owners]] == owners
+    return owners[lead], *(c[lead] for c in rest)
+
+
+def _short_parts(width: int, similarity: float, groups: int):
+    """Batches of ``id, text`` to ``group, parts``: the upper halves of the parts' keys, dealt over
+    ``groups`` by the lower ones. A part comes twice if several sets of the batch have it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(_batch_parts(batch.column(1), width, similarity)[1])
+            keys = keys[np.concatenate([np.ones(min(len(keys), 2), bool), keys[2:] != keys[:-2]])]
+            group = ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(groups)).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=groups))]).astype(np.int32) * 4
+            short = (keys >> np.uint64(32)).astype(np.uint32)[np.argsort(group, kind="stable")]
+            parts = pa.Array.from_buffers(pa.binary(), groups, [None, pa.py_buffer(ends), pa.py_buffer(short)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups, dtype=np.int32)), parts], names=["group", "parts"])
+    return run
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """``group, parts`` of one group to ``hash``: the parts that occur more than once."""
+    parts = np.sort(np.frombuffer(b"".join(table.column("parts").to_pylist()), np.uint32))
+    return pa.table({"hash": np.unique(parts[1:][parts[1:] == parts[:-1]]).astype(np.int64)})
+
+
+def _bitmap(hashes: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of ``bits`` bits, a power of two, with one set for each ``hash``."""
+    at = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
+    # Positions travel, not the half-filled bitmaps of every task.
+    places = hashes.select(F.bitmap_bucket_number(at).alias("n"), F.bitmap_bit_position(at).alias("bit")).repartition("n")
+    pieces = places.groupBy("n").agg(F.bitmap_construct_agg("bit")).collect()
+    bitmap = np.zeros((-(-bits // 32_768), 4_096), np.uint8)
+    for n, piece in pieces:
+        bitmap[n - 1] = np.frombuffer(piece, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+
+def _marked(bitmap: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` have their bit set in a :func:`_bitmap`."""
+    at = hashes.astype(np.int64) & (bits - 1)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _parts(width: int, similarity: float, repeated: Broadcast, bits: int):
     """Batches of ``id, text`` to ``id, part``: documents whose sets may link are connected by equal parts.
 
-    Within a batch only the first document of a part reports it. Each other one
-    is tied to that document by a part of their own, however many they share,
-    so copies combine before the shuffle and a common part stays rare in it.
+    Only sets with enough ``repeated`` parts for a link report these. Within a
+    batch only the first document of a part reports it. Each other one is tied
+    to that document by a part of their own, however many they share, so
+    copies combine before the shuffle and a common part stays rare in it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            owners, keys, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], np.zeros(batch.num_rows, np.uint64)
-            for at, sets, bounds in shingle_sets(batch.column(1), width):
-                full, prints = _fingerprints(sets, bounds)
-                marks[full + at] = prints[0] ^ mix(prints[1])
-                owner, key = equal_parts(sets, bounds, similarity)
-                owners.append(owner + at)
-                keys.append(key)
-            owners, keys = np.concatenate(owners), np.concatenate(keys)
-            _, first, copy = np.unique(marks, return_index=True, return_inverse=True)
-            lead = first[copy[owners]] == owners
-            owners, keys = owners[lead], keys[lead]
+            owners, keys, bands, needs = _batch_parts(batch.column(1), width, similarity)
+            again = _marked(repeated.value, bits, keys >> np.uint64(32))
+            _, view = np.unique(owners << 16 | bands, return_inverse=True)
+            again &= np.bincount(view, again)[view] >= needs
+            owners, keys = owners[again], keys[again]
             _, first, same = np.unique(keys, return_index=True, return_inverse=True)
             reports = first[same] == np.arange(len(keys))
             others, firsts = owners[~reports], owners[first[same]][~reports]
@@ -195,6 +257,14 @@ def _parts(width: int, similarity: float):
     return run
 
 
+def _likely(chosen: Broadcast, bits: int):
+    """Batches of ``id, text, hash`` to those whose ``hash`` is marked in a :func:`_bitmap`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(chosen.value, bits, batch.column(2).to_numpy()))).select([0, 1])
+    return run
+
+
 class _Forest:
     """Which documents are connected so far (union-find with all labels kept flat)."""
 
@@ -351,9 +421,15 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     copies = lookup_join(full.select("id", "set_a", "set_b", "size"), equal.where(F.col("n") > 1).drop("n"),
                          ["set_a", "set_b", "size"], "inner", min_rows=MIN_SPLIT).where(
         F.col("id") != F.col("first")).select("id", "first").distinct().checkpoint()
-    # Each holder of a part is tied to the one before it, which connects them all. Shingles are
-    # computed anew here, because stored parts would take as much space as the texts.
-    parts = texts.where(F.col("id").isNotNull()).mapInArrow(_parts(width, similarity), f"id {kind}, part long")
+    # Shingles are computed anew in each step, because stored parts would take as much space as the texts.
+    named = texts.where(F.col("id").isNotNull())
+    rows, shingles = full.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    bits = min(1 << max(BITS_PER_DOC * rows, 1 << 16).bit_length(), MAX_BITS)
+    groups = max(shuffle_partitions(docs.sparkSession), shingles // PART_SHINGLES)
+    repeated = named.mapInArrow(_short_parts(width, similarity, groups), "group int, parts binary").where(
+        F.length("parts") > 0).groupBy("group").applyInArrow(_repeated, "hash long")
+    parts = named.mapInArrow(_parts(width, similarity, _bitmap(repeated, bits), bits), f"id {kind}, part long")
+    # Each holder of a part is tied to the one before it, which connects them all.
     near = parts.select(F.col("id").alias("src"), F.lag("id").over(Window.partitionBy("part").orderBy("id")).alias("dst")).where(
         F.col("dst").isNotNull()).distinct()
     for end in ("src", "dst"):
@@ -363,8 +439,11 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     nodes = near.select(F.col("src").alias("id")).union(near.select("dst")).distinct()
     groups = connected_components(nodes, near).withColumnRenamed("component", "group")
     members = groups.join(full.select("id", "size").distinct(), "id").checkpoint()
-    # Texts travel instead of their shingles, which take three times the space.
-    tasks = _tasks(members, similarity).join(texts, "id").select("group", "band", "block_a", "block_b", "id", "text")
+    # Texts travel instead of their shingles, which take three times the space, and hardly any that no task needs.
+    digest = F.xxhash64("id").alias("hash")
+    needed = named.select("id", "text", digest).mapInArrow(
+        _likely(_bitmap(members.select(digest), bits), bits), f"id {kind}, text string")
+    tasks = _tasks(members, similarity).join(needed, "id").select("group", "band", "block_a", "block_b", "id", "text")
     links = tasks.groupBy("group", "band", "block_a", "block_b").applyInArrow(
         _links(width, similarity), f"src {kind}, dst {kind}")
     linked = connected_components(members.select("id"), links)

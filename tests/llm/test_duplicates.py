@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from lectern.llm import near
@@ -73,6 +74,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, similarity, width
     assert got == _components(rows, similarity, width)
 
 
+def test_only_likely_near_duplicates_report_parts(spark):
+    # Made-up texts: the first two link, the third shares one passage with them, the others nothing.
+    a, b, c, d = (" ".join(_variants(seed, 1, 1, 0, 300)) for seed in range(5, 9))
+    texts = pa.array([a, f"{a} more", b[:-len(b) // 5] + a[:len(a) // 5], c, d])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), texts], names=["id", "text"])
+    groups = pa.Table.from_batches(near._short_parts(5, 0.8, 3)(iter([batch, batch.slice(3, 1)]))).to_pylist()
+    again = [near._repeated(pa.table({"parts": [r["parts"] for r in groups if r["group"] == g]})) for g in range(3)]
+    hashes = spark.createDataFrame([(h,) for t in again for h in t.column("hash").to_pylist()], "hash long")
+    sent = next(near._parts(5, 0.8, near._bitmap(hashes, 1 << 20), 1 << 20)(iter([batch])))
+    # The fourth text came a second time; alone in its batch, it still reports its parts.
+    assert set(sent.column("id").to_pylist()) == {0, 1, 3}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     assert similar_documents(_docs(spark, [])).count() == 0
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f")]
