@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
@@ -31,6 +33,22 @@ def test_lookup_join_with_several_rows_per_hot_key(spark):
     assert rows_of_spark(salted) == rows_of_spark(facts.join(lookup, ["k"]))
 
 
+def test_lookup_join_spreads_rows_without_a_key(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        facts = spark.createDataFrame([(i, None if i % 10 else "a") for i in range(2000)], "n int, k string")
+        lookup = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+        joined = lookup_join(facts, lookup, ["k"], "left", min_rows=300)
+        tasks = collections.Counter(r[0] for r in joined.where("k is null").select(F.spark_partition_id()).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks.total() == 1800 and max(tasks.values()) < 600
+
+
 def test_number_rows_spreads_a_hot_group(spark):
     rows = [("hot" if i % 4 else f"g{i % 5}", f"{i:05d}") for i in range(4000)] + [(None, "z1"), (None, "z2")]
     df = spark.createDataFrame(rows, "g string, v string")
