@@ -2,8 +2,8 @@
 
 A quoted value may span lines, so a line starts a record only where all quotes
 before it in its file are closed. Large files are read in blocks by many
-tasks: each block counts its quotes, and running totals over the blocks tell
-every block whether it begins inside a value.
+tasks in blocks of a bounded number of lines: each block counts its quotes, and
+running totals over the blocks tell every block whether it begins inside a value.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: One field with the comma before it. A doubled quote closes a quoted stretch and opens the next.
 FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
+#: Lines of a block at most. A task holds whole blocks in memory.
+BLOCK_LINES = 8_192
+
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", "true").option("escape", '"').csv(path).columns
@@ -27,9 +30,11 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     text = F.col("value")
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), text,
         (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).alias("quotes"))
+    # Lines are numbered in the order of the file only within a part that one task reads.
+    lines = lines.withColumn("block", F.struct("start", F.floor(F.col("line") / BLOCK_LINES).alias("run"))).drop("start")
     in_block = Window.partitionBy("file", "block").orderBy("line")
     before = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lines = lines.withColumn("odd", before % 2)

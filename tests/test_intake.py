@@ -6,7 +6,7 @@ import csv
 import io
 
 from lectern.plans.intake import load_export
-from lectern.sources import store
+from lectern.sources import records, store
 
 # Made up for the test, as is the damage below.
 VALUES = ['plain', 'a,b', 'say "hi"', 'two\nlines', '\n', '"', ' spaced ', 'win\r\ndows', '",\n"', 'é😀', '', 'x' * 300]
@@ -44,6 +44,14 @@ def test_every_record_is_loaded_or_rejected(spark, tmp_path):
     assert store.read_published(spark, str(tmp_path / "table")).columns == ["id", "one", "two"]
 
 
+def test_values_span_blocks_of_few_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "BLOCK_LINES", 4)
+    rows = [(str(i), "\n".join("line" * (i % 3) for _ in range(i % 11)), "end") for i in range(60)]
+    _export(tmp_path / "export.csv", [_record(*r) for r in rows])
+    got = load_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "table")).collect()
+    assert sorted(repr(r.fields) for r in got) == sorted(repr([v or None for v in r]) for r in rows)
+
+
 def test_long_values_and_open_quotes(spark, tmp_path):
     long = 'a"b' * 200_000
     _export(tmp_path / "export.csv", [_record("1", long, "x"), '"2","open,x'])
