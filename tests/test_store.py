@@ -70,6 +70,15 @@ def test_json_export_parses_back(spark, odd_dir, tmp_path):
             assert parsed == built[parsed["_id"]]
 
 
+def test_json_lines_are_stored_compressed(spark, tmp_path):
+    folder = write_sources(spark, str(tmp_path / "src"), {"talks": [("1", "s", None, "One", "u")]})
+    assert refresh.catalog_json_export(spark, folder, str(tmp_path / "export")).count() == 1
+    assert refresh.catalog_partial_read(spark, folder, str(tmp_path / "docs")).count() == 1
+    for target in [tmp_path / "export", tmp_path / "docs" / "runs"]:
+        files = list(target.rglob("part-*"))
+        assert files and all(f.name.endswith(".gz") for f in files)
+
+
 def test_partial_read_keeps_text_ids(spark, tmp_path):
     folder = write_sources(spark, str(tmp_path / "src"), {
         "talks": [("007", "s7", None, "Seven", "u7"), ("10", "s10", None, "Ten", None)],
