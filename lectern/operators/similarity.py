@@ -133,44 +133,83 @@ def top_similar(sets: DataFrame, k: int = 5, **hot_opts) -> DataFrame:
         F.col("c.jaccard").alias("jaccard"))
 
 
-def rare_tags(distinct_sets: DataFrame, threshold: float) -> DataFrame:
-    """``tset, tag``: the rarest tags of each distinct set, so many that two sets with Jaccard at
-    least ``threshold`` have one of them in common.
+def _left_out(sets: DataFrame, keep) -> DataFrame:
+    """``key, id, n, out``: for each set that ``keep`` allows, its tags without each one of them in turn."""
+    return sets.where(keep).select("id", "n", "tset", F.explode("tset").alias("out")).select(
+        F.array_remove("tset", F.col("out")).alias("key"), "id", "n", "out")
+
+
+def _pairs_one_tag_apart(sets: DataFrame, threshold: float) -> DataFrame:
+    """``x, y, est_jaccard``: pairs of talks with equal tag sets, or where each set has at most one
+    tag that the other lacks.
+
+    The shared tags are then either set, whole or without one tag. Joined on
+    them, talks meet only in pairs that are reported, and each pair once.
+    """
+    whole = sets.select(F.col("tset").alias("key"), "id", "n", F.lit(None).cast("string").alias("out"))
+    smaller = whole.select("key", F.col("id").alias("x"))
+    # A set of n tags has Jaccard (n - 1) / n with one of its subsets, and (n - 1) / (n + 1) with a set that swaps a tag.
+    larger = whole.unionByName(_left_out(sets, (F.col("n") - 1) / F.col("n") >= threshold)).select(
+        "key", F.col("id").alias("y"), "n", "out")
+    nested = smaller.join(larger, "key").where(F.col("out").isNotNull() | (F.col("x") < F.col("y"))).select(
+        "x", "y", (F.size("key") / F.col("n")).alias("est_jaccard"))
+    swaps = _left_out(sets, (F.col("n") - 1) / (F.col("n") + 1) >= threshold)
+    swapped = (swaps.select("key", F.col("id").alias("x"), F.col("out").alias("_x"))
+               .join(swaps.select("key", F.col("id").alias("y"), "n", F.col("out").alias("_y")), "key")
+               .where((F.col("x") < F.col("y")) & (F.col("_x") != F.col("_y")))
+               .select("x", "y", (F.size("key") / (F.col("n") + 1)).alias("est_jaccard")))
+    return nested.unionByName(swapped)
+
+
+def rare_tags(distinct_sets: DataFrame, threshold: float, width: int) -> DataFrame:
+    """``tset, tags, key``: each distinct set, its tags from rare to common, and every choice of
+    ``width`` of its rarest tags, taken from so many that two sets with Jaccard at least
+    ``threshold`` and ``width`` shared tags have a choice in common.
 
     Such sets share at least ``threshold`` times the tags of either. With all
-    tags in one order, the first shared tag is therefore followed by so many
-    others in both sets that it stands among the first ones of each.
+    tags in one order, the first ``width`` shared tags are therefore followed
+    by so many others in both sets that they stand among the first ones of each.
     """
     tags = distinct_sets.select("tset", F.explode("tset").alias("tag"))
     ranked = lookup_join(tags, tags.groupBy("tag").agg(F.count(F.lit(1)).alias("_sets")), ["tag"], "inner")
-    ordered = ranked.groupBy("tset").agg(F.sort_array(F.collect_list(F.struct("_sets", "tag"))).alias("_tags"))
+    ordered = ranked.groupBy("tset").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("_sets", "tag"))), lambda t: t["tag"]).alias("tags"))
     # Rounding must not make the least overlap larger than it is.
     overlap = F.ceil(F.size("tset") * F.lit(threshold) - F.lit(1e-9)).cast("int")
-    return ordered.select("tset", F.explode(F.slice("_tags", F.lit(1), F.size("tset") - overlap + 1)).alias("_t")).select(
-        "tset", "_t.tag")
+    first = F.slice("tags", F.lit(1), F.size("tset") - overlap + width)
+    choices = F.aggregate(first, F.array(F.array().cast("array<string>")), lambda found, x: F.concat(found, F.transform(
+        F.filter(found, lambda s: F.size(s) < width), lambda s: F.concat(s, F.array(x)))))
+    return ordered.select("tset", "tags", F.explode(F.filter(choices, lambda s: F.size(s) == width)).alias("key"))
+
+
+def _pairs_further_apart(sets: DataFrame, threshold: float) -> DataFrame:
+    """``x, y, est_jaccard``: the other pairs of talks, where one set has two tags or more that the
+    other lacks. Only large sets can be that similar; those that share their rarest tags are compared."""
+    # The larger set has n tags, of which at least threshold * n are shared and at least two are not.
+    large = F.size("tset") * (1 - threshold) >= 2 - 1e-9
+    partner = F.size("tset") * (1 - threshold) >= 2 * threshold - 1e-9
+    # They share at least 2 * threshold / (1 - threshold) tags, which are three or more from 0.6 on.
+    rare = rare_tags(sets.where(partner).select("tset").distinct(), threshold, width=3 if threshold >= 0.6 else 1)
+    a = rare.where(large).select(F.col("tset").alias("a"), F.col("tags").alias("_a"), "key")
+    b = rare.select(F.col("tset").alias("b"), F.col("tags").alias("_b"), "key")
+    shared = F.array_intersect("_a", "_b")
+    inter, na, nb = F.size(shared), F.size("a"), F.size("b")
+    # Sets may share many choices of tags; their first shared tags are only one of them.
+    close = (a.join(b, "key").where((na > nb) | ((na == nb) & (F.col("a") < F.col("b"))))
+             .where((F.slice(shared, 1, F.size("key")) == F.col("key")) & (na - inter >= 2))
+             .select("a", "b", (inter / (na + nb - inter)).alias("est_jaccard")).where(F.col("est_jaccard") >= threshold))
+    members = sets.select("tset", "id")
+    return (close.join(sets.where(large).select(F.col("tset").alias("a"), F.col("id").alias("x")), "a")
+            .join(members.select(F.col("tset").alias("b"), F.col("id").alias("y")), "b").select("x", "y", "est_jaccard"))
 
 
 def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``id_a, id_b, est_jaccard`` (``id_a < id_b``) for all talks whose tag sets have Jaccard at
     least ``threshold``.
 
-    Only sets that share one of their rarest tags, and are of similar size, are
-    compared; no pair is missed, and the reported value is the true Jaccard.
+    No pair is missed, and the reported value is the true Jaccard. Apart from
+    the pairs that it reports, the work grows with the number of talks.
     """
-    rare = rare_tags(sets.select("tset", "n").distinct(), threshold)
-    a = rare.select(F.col("tset").alias("a"), "tag")
-    b = rare.select(F.col("tset").alias("b"), "tag")
-    similar_size = F.least(F.size("a"), F.size("b")) >= F.greatest(F.size("a"), F.size("b")) * F.lit(threshold) - F.lit(1e-9)
-    cand = a.join(b, "tag").where((F.col("a") < F.col("b")) & similar_size).select("a", "b").distinct()
-    inter = F.size(F.array_intersect("a", "b"))
-    jac = inter / (F.size("a") + F.size("b") - inter)
-    close = cand.select("a", "b", jac.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)
-    members = sets.select("tset", "id")
-    cross_sets = (close.join(members.select(F.col("tset").alias("a"), F.col("id").alias("x")), "a")
-                  .join(members.select(F.col("tset").alias("b"), F.col("id").alias("y")), "b")
-                  .select("x", "y", "est_jaccard"))
-    same_set = (members.select("tset", F.col("id").alias("x"))
-                .join(members.select("tset", F.col("id").alias("y")), "tset")
-                .where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("est_jaccard")))
-    both = cross_sets.unionByName(same_set)
+    sets = sets.select("id", "tset", "n").checkpoint()  # read by every join below
+    both = _pairs_one_tag_apart(sets, threshold).unionByName(_pairs_further_apart(sets, threshold))
     return both.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "est_jaccard")

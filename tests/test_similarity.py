@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import collections
 import itertools
+import random
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators.similarity import candidate_sets, near_duplicate_pairs, smallest_ids, with_set_ids
+from lectern.operators.similarity import candidate_sets, near_duplicate_pairs, rare_tags, smallest_ids, with_set_ids
 from lectern.plans import similarity, tags
 
 
@@ -47,6 +48,31 @@ def test_no_near_duplicate_is_missed(spark):
     assert sorted(map(tuple, found)) == [("19027a", "19027b", 0.9), ("9287a", "9287b", 0.9)]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 1.0])
+def test_near_duplicates_equal_brute_force_for_small_and_large_sets(spark, threshold):
+    # Made-up sets of 1 to 16 tags: random ones, and copies with a few tags left out, added or swapped.
+    rnd, tags = random.Random(3), [f"t{i:02}" for i in range(24)]
+    sets = [set(rnd.sample(tags, rnd.randint(1, 16))) for _ in range(60)]
+    sets += [(s - set(rnd.sample(sorted(s), min(len(s) - 1, rnd.randint(0, 2))))) | set(rnd.sample(tags, rnd.randint(0, 2))) for s in sets]
+    rows = [(f"{i:03}", sorted(s), len(s)) for i, s in enumerate(sets)]
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id string, tset array<string>, n int"), threshold).collect()
+    pairs = [(a[0], b[0], len(set(a[1]) & set(b[1])) / len(set(a[1]) | set(b[1]))) for a, b in itertools.combinations(rows, 2)]
+    assert sorted(map(tuple, found)) == [p for p in pairs if p[2] >= threshold]
+
+
+def test_few_large_sets_share_several_rare_tags(spark):
+    # Made-up sets of ten out of forty tags: many share one of their rarest tags, few share three.
+    rnd = random.Random(4)
+    sets = [(sorted(rnd.sample([f"t{i:02}" for i in range(40)], 10)),) for _ in range(400)]
+    distinct = spark.createDataFrame(sets, "tset array<string>")
+
+    def compared(width: int) -> int:
+        meeting = rare_tags(distinct, 0.75, width).groupBy("key").count()
+        return meeting.selectExpr("sum(count * (count - 1) / 2) AS pairs").first().pairs
+
+    assert compared(3) < compared(1) / 4
+
+
 def test_cooccurrence_jaccard_bounds(spark, sf001):
     for r in tags.tag_cooccurrence(spark, sf001).collect():
         assert r.tag_a < r.tag_b and 0 < r.jaccard <= 1 and r.shared >= 1
