@@ -7,8 +7,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from lectern.operators.graph import connected_components
+from lectern.operators.graph import connected_components, two_hop_paths
 from lectern.plans import graph
 
 
@@ -104,3 +105,15 @@ def test_components_of_long_paths(spark):
     nodes = edges.select("src").union(edges.select("dst")).distinct().withColumnRenamed("src", "id")
     sizes = connected_components(nodes, edges).groupBy("component").count().collect()
     assert sorted(map(tuple, sizes)) == [("a0000", 30), ("b0000", 300), ("c0000", 1000)]
+
+
+def test_values_of_two_hop_paths_move_with_the_edges(spark):
+    edges = [("a", "b"), ("b", "c"), ("b", "a"), ("c", "d"), ("a", "e"), ("e", "c"), ("e", "b"), ("e", "e")]
+    frame = spark.createDataFrame(edges, "src string, dst string")
+    weights = spark.createDataFrame([(n, float(i + 1)) for i, n in enumerate("abcde")], "node string, w double")
+    found = two_hop_paths(frame, starts=weights.selectExpr("node AS id", "w AS w1"),
+                          ends=weights.selectExpr("node AS candidate", "w AS w2"), value=F.col("w1") * 10 + F.col("w2"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "c", 2, 13.0), ("b", "d", 1, 24.0), ("b", "e", 1, 25.0), ("e", "a", 1, 51.0), ("e", "d", 1, 54.0)]
+    assert sorted(map(tuple, two_hop_paths(frame).collect())) == [
+        ("a", "c", 2), ("b", "d", 1), ("b", "e", 1), ("e", "a", 1), ("e", "d", 1)]
