@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from lectern.operators.catalog import nested_recommendations
 from lectern.plans import accounts, catalog, lookups, requests, tags
+from lectern.sources.tables import Sources
 
 
 def _plan(df) -> str:
@@ -24,3 +26,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<id:string,viewedCount:string>" in plan
     plan = _plan(lookups.watch_next_for_talk(spark, sf001))
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,7)]" in plan
+
+
+def test_recommendations_move_before_they_are_grouped(spark, sf001):
+    related = Sources(spark, sf001).related_videos
+    plan = _plan(nested_recommendations(catalog.enriched_talks(spark, sf001), related))
+    # Plans are printed from their end: both steps of the last grouping stand before the exchange that feeds it.
+    assert plan.index("partial_collect_list(") < plan.index("Exchange hashpartitioning(id")
